@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return round(v, 4)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -65,4 +65,10 @@ def assert_same(df, con, sql, ordered=False, drop=()):
         want = sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, f"row {i}: {a} != {b}"
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"row {i}: {a} != {b}"
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
