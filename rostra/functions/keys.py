@@ -8,8 +8,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
+from rostra.shipping import ship_with_tasks
 
 
+ship_with_tasks(__name__)
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
