@@ -23,7 +23,7 @@ def file_stem(path: Column | str) -> Column:
     Equal to group 1 of ``([^/]+)[.]xlsx$`` but built from ``substring_index``,
     which costs one backward scan instead of a backtracking regex per row."""
     seg = F.substring_index(_col(path), "/", -1)
-    return F.when(seg.endswith(".xlsx"), seg.substr(F.lit(1), F.length(seg) - 5)).otherwise(F.lit(""))
+    return F.when(seg.endswith(".xlsx"), seg.substr(F.lit(1), F.length(seg) - 5)).when(seg.isNotNull(), F.lit(""))
 
 
 def year_of(
