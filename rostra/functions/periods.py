@@ -26,6 +26,26 @@ def file_stem(path: Column | str) -> Column:
     return F.when(seg.endswith(".xlsx"), seg.substr(F.lit(1), F.length(seg) - 5)).when(seg.isNotNull(), F.lit(""))
 
 
+def last_segment(path: Column | str) -> Column:
+    return F.substring_index(_col(path), "/", -1)
+
+
+def period_of_path(path: Column | str) -> tuple[Column, Column, Column]:
+    """``(stem, year, term)`` of a report path, as :func:`file_stem`,
+    :func:`year_of` and :func:`term_of` would give them.
+
+    The patterns run on the last path segment rather than on the stem: the
+    ``.xlsx`` ending holds no digit, underscore or keyword letter next to the stem,
+    so no match can reach into it, and the segment is far cheaper to recompute
+    where a pushed-down filter inlines it."""
+    seg = last_segment(path)
+    valid = seg.endswith(".xlsx")
+    stem = F.when(valid, seg.substr(F.lit(1), F.length(seg) - 5)).when(seg.isNotNull(), F.lit(""))
+    year = F.when(valid, year_of(seg))
+    term = F.when(valid, term_of(seg)).otherwise(F.lit("Unknown"))
+    return stem, year, term
+
+
 def year_of(
     stem: Column | str,
     four_digit: str = layout.FOUR_DIGIT_YEAR_PATTERN,

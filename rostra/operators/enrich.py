@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rostra import layout
 from rostra.functions.counts import parse_count, strict_count
-from rostra.functions.periods import file_stem, term_of, year_of
+from rostra.functions.periods import period_of_path
 
 SILVER_COLUMNS = layout.DATA_COLUMNS + ["year", "term", "has_expectation_violation"]
 
@@ -19,11 +19,8 @@ INDICATOR_COLUMNS = layout.COUNT_COLUMNS + ["year", "term"] + layout.TEXT_COLUMN
 def with_period(df: DataFrame, path_col: str = "source_file_path") -> DataFrame:
     """Add ``filename`` (the stem), ``year_extracted`` (nullable) and
     ``term_extracted`` from the file path."""
-    return (
-        df.withColumn("filename", file_stem(path_col))
-        .withColumn("year_extracted", year_of("filename"))
-        .withColumn("term_extracted", term_of("filename"))
-    )
+    stem, year, term = period_of_path(path_col)
+    return df.withColumn("filename", stem).withColumn("year_extracted", year).withColumn("term_extracted", term)
 
 
 def any_null(columns: list[str]) -> Column:

@@ -69,3 +69,12 @@ def test_keys(spark):
     r = spark.createDataFrame([("1234567",), ("A12 ",), ("00104 ",)], "c string").select(
         keys.course_id_key("c").alias("k")).collect()
     assert [x["k"] for x in r] == ["1234567", "A12", "000104"]
+
+
+def test_period_of_path_equals_stem_rules(spark):
+    df = spark.createDataFrame([(f"file:/landing/x/{n}",) for n, _, _ in NAMES] + [(None,)], "path string")
+    stem = periods.file_stem("path")
+    s, y, t = periods.period_of_path("path")
+    for r in df.select(stem.alias("a"), periods.year_of(stem).alias("b"), periods.term_of(stem).alias("c"),
+                       s.alias("d"), y.alias("e"), t.alias("f")).collect():
+        assert (r["a"], r["b"]) == (r["d"], r["e"]) and (r["c"] == r["f"] or r["a"] is None)
