@@ -316,6 +316,9 @@ EXPECT_FLAG_SQL = f"SELECT {_SILVER_SELECT}, {_FAILED_SQL} AS failed_rules FROM
 
 EXPECT_DROP_SQL = f"SELECT {_SILVER_SELECT} FROM {_CHECKED_SQL} k WHERE len({_FAILED_SQL}) = 0"
 
+QUARANTINED_ROWS_SQL = f"""SELECT {_SILVER_SELECT}, source_file_path, {_FAILED_SQL} AS failed_rules
+FROM {_CHECKED_SQL} k WHERE len({_FAILED_SQL}) > 0"""
+
 EXPECTATION_METRICS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS rule, count(*) FILTER (WHERE coalesce({r}, false)) AS passed, "
     f"count(*) FILTER (WHERE NOT coalesce({r}, false)) AS failed FROM {_CHECKED_SQL} k"
