@@ -15,6 +15,7 @@ from rostra.operators.enrich import silver_projection, violation, with_period
 from rostra.operators.reference import broadcast_if_small
 from rostra.plans.enrollment import BRONZE_SQL, PERIOD_SQL, SILVER_SQL, bronze
 from rostra.sources import tables
+from rostra.storage import publish
 
 VERSION = ["file_path", "landed_at"]
 
@@ -63,10 +64,26 @@ def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SILVER_COLS = layout.DATA_COLUMNS + ["year", "term", "has_expectation_violation"]
+
+
+def split_by_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store silver rows split by the quality rules in one pass: ``outcome=kept``
+    for rows passing every rule, ``outcome=quarantined`` for the rest with their
+    failed rule names and file.  Returns (kept, quarantined) read back."""
+    flagged = flagged_rows(spark, data_dir).withColumn(
+        "outcome", F.when(F.size("failed_rules") == 0, F.lit("kept")).otherwise(F.lit("quarantined"))
+    )
+    stored, _ = publish(flagged, spark, "quality_gate", partition_by=["outcome"])
+    kept = stored.where(F.col("outcome") == "kept").select(*SILVER_COLS)
+    quarantined = stored.where(F.col("outcome") == "quarantined").drop("outcome")
+    return kept, quarantined
+
+
 def expect_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows passing every quality rule; see :func:`quarantined_rows` for the rest."""
-    silver_cols = layout.DATA_COLUMNS + ["year", "term", "has_expectation_violation"]
-    return flagged_rows(spark, data_dir).where(F.size("failed_rules") == 0).select(*silver_cols)
+    """Silver rows passing every quality rule; failing rows are stored only in the
+    quarantine half of the same write."""
+    return split_by_rules(spark, data_dir)[0]
 
 
 def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:

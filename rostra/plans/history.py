@@ -14,6 +14,7 @@ from rostra.operators.enrich import to_silver
 from rostra.operators.reference import broadcast_if_small
 from rostra.plans.enrollment import BRONZE_SQL, SILVER_SQL
 from rostra.sources import tables
+from rostra.storage import publish
 
 
 def bronze_with_version(sheet: DataFrame) -> DataFrame:
@@ -52,7 +53,8 @@ def deduplicated_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = groups.where((F.col("file_path") == F.col("first_path")) & (F.col("landed_at") == F.col("_first_landed")))
     rows = b.join(broadcast_if_small(kept.select(*ver.VERSION), ver.VERSION_BROADCAST_ROWS), ver.VERSION, "left_semi")
     silver = to_silver(rows.withColumnRenamed("file_path", "source_file_path"), keep=["source_file_path"])
-    return silver.select("source_file_path", *[c for c in silver.columns if c != "source_file_path"])
+    out = silver.select("source_file_path", *[c for c in silver.columns if c != "source_file_path"])
+    return publish(out, spark, "deduplicated_enrollment")[0]
 
 
 def report_version_diffs(spark: SparkSession, data_dir: str) -> DataFrame:

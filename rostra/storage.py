@@ -43,3 +43,13 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under :func:`work_root`."""
     return f"{work_root(spark)}/rostra/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def publish(df, spark: SparkSession, name: str, partition_by: list[str] | None = None):
+    """Write ``df`` as a new table under :func:`work_root` and return it read back."""
+    path = new_run_dir(spark, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path), path

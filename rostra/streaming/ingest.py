@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rostra import layout
 from rostra.operators.cleaning import to_bronze
 from rostra.operators.reference import broadcast_if_small
+from rostra.sources import workbooks as wb
 from rostra.streaming.batches import BatchTable
 
 BRONZE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in layout.BRONZE_COLUMNS])
@@ -95,3 +96,42 @@ def ingest_bronze(sheet_stream: DataFrame, table: BronzeTable) -> StreamingQuery
         .trigger(availableNow=True)
         .start()
     )
+
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modification_time", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+class WorkbookBronzeTable:
+    """Bronze decoded from workbook files: ``data`` and ``quarantine`` (unreadable
+    files by path, with the reason), both committed per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root.rstrip("/")
+        self.data = BatchTable(spark, f"{self.root}/data", BRONZE_SCHEMA)
+        self.quarantine = BatchTable(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA)
+        self.checkpoint = f"{self.root}/_checkpoint"
+
+
+def ingest_workbooks(files_stream: DataFrame, table: WorkbookBronzeTable) -> StreamingQuery:
+    """Start the workbook stream (``availableNow``): decode each newly landed file
+    version on executors, append its bronze rows, and quarantine unreadable files."""
+    def per_batch(files: DataFrame, batch_id: int) -> None:
+        if table.quarantine.committed(batch_id):
+            return
+        decoded = wb.decode(files).persist()
+        try:
+            table.data.write(to_bronze(wb.grid_rows(decoded), path_col="path"), batch_id)
+            table.quarantine.write(wb.unreadable(decoded), batch_id)
+        finally:
+            decoded.unpersist()
+
+    return (
+        files_stream.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", table.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

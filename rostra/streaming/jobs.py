@@ -6,9 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostra.plans import checks as _checks
 from rostra.plans import enrollment as _E
 from rostra.sources import tables
-from rostra.sources.tables import SHEET_ROWS_SCHEMA
+from rostra.sources.tables import SHEET_ROWS_SCHEMA, WORKBOOK_FILES_SCHEMA
+from rostra.streaming.ingest import WorkbookBronzeTable, ingest_workbooks
 from rostra.storage import new_run_dir
 from rostra.streaming import monitors
 from rostra.streaming import pipeline as P
@@ -41,16 +43,24 @@ def stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("silver_audit")
 
 
+def refresh_from(spark: SparkSession, data_dir: str, root: str) -> P.Warehouse:
+    return P.refresh(spark, sheet_stream(spark, data_dir), root,
+                     tables.read(spark, data_dir, "course_catalog"), tables.read(spark, data_dir, "academic_terms"))
+
+
 def enrollment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run of the whole flow; stored row count per dataset."""
-    wh = P.refresh(spark, sheet_stream(spark, data_dir), new_run_dir(spark, "enrollment_refresh"))
-    return P.stored_row_counts(wh)
+    return P.stored_row_counts(refresh_from(spark, data_dir, new_run_dir(spark, "enrollment_refresh")))
+
+
+def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality-rule metrics as the silver stream published them during a refresh."""
+    return P.expectation_metrics(refresh_from(spark, data_dir, new_run_dir(spark, "stream_expectation_metrics")))
 
 
 def table_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layer tag and comment of each dataset the refresh stores."""
-    wh = P.refresh(spark, sheet_stream(spark, data_dir), new_run_dir(spark, "table_metadata"))
-    return P.table_descriptions(wh)
+    return P.table_descriptions(refresh_from(spark, data_dir, new_run_dir(spark, "table_metadata")))
 
 
 def stream_total_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +80,15 @@ def daily_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.daily_summary(table)
 
 
+def workbook_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze ingested incrementally from workbook files; unreadable files go to
+    the table's quarantine."""
+    table = WorkbookBronzeTable(spark, new_run_dir(spark, "workbook_bronze"))
+    files = tables.stream_table(spark, data_dir, "report_workbooks", WORKBOOK_FILES_SCHEMA)
+    ingest_workbooks(files, table).awaitTermination()
+    return table.data.read().drop("batch_id")
+
+
 def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze where each corrected report replaces its earlier version."""
     q, table = monitors.versioned_bronze_stream(sheet_stream(spark, data_dir), new_run_dir(spark, "latest_report_versions"))
@@ -114,6 +133,8 @@ ENROLLMENT_REFRESH_SQL = " UNION ALL ".join(
     ]
 )
 
+STREAM_EXPECTATION_METRICS_SQL = _on_earliest(_checks.EXPECTATION_METRICS_SQL)
+
 DAILY_LANDING_SUMMARY_SQL = """
 SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_date, count(DISTINCT (file_path, landed_at)) AS files,
        count(*) AS sheet_rows,

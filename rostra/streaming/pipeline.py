@@ -25,7 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rostra.operators.enrich import to_audit, to_silver
+from pyspark.sql import functions as F
+
+from rostra.operators import quality
+from rostra.operators.enrich import silver_projection, to_audit, with_period
 from rostra.plans import enrollment as E
 from rostra.storage import path_exists
 from rostra.streaming.ingest import BronzeTable, ingest_bronze
@@ -83,13 +86,66 @@ def run_bronze(wh: Warehouse, sheet_stream: DataFrame) -> None:
     ingest_bronze(sheet_stream, wh.bronze).awaitTermination()
 
 
-def run_silver_and_audit(wh: Warehouse) -> None:
+METRICS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("passed", T.LongType()),
+    T.StructField("failed", T.LongType()),
+])
+
+
+def observed_silver(bronze_stream: DataFrame, catalog: DataFrame | None, terms: DataFrame | None) -> DataFrame:
+    """The silver stream, observing passed and failed rows per quality rule in
+    every micro-batch.  Reference rules are observed when the registrar's tables
+    are given (a stream-static join against their broadcast copies)."""
+    df = with_period(bronze_stream)
+    rules = quality.enrollment_rules()
+    if catalog is not None and terms is not None:
+        df = quality.with_reference_flags(df, catalog, terms)
+    else:
+        rules = {k: v for k, v in rules.items() if not k.startswith("known_")}
+    metrics = []
+    for name in sorted(rules):
+        ok = F.coalesce(rules[name], F.lit(False))
+        metrics += [F.count_if(ok).alias(f"passed:{name}"), F.count_if(~ok).alias(f"failed:{name}")]
+    return df.observe("quality", *metrics).select(*silver_projection())
+
+
+def publish_metrics(wh: Warehouse, query: StreamingQuery) -> None:
+    """Append the rule metrics each micro-batch of ``query`` observed; a batch
+    replayed after a failure reports again under the same ``batch_id``, and
+    readers keep one row per batch and rule."""
+    rows = []
+    for progress in query.recentProgress:
+        observed = (progress.observedMetrics or {}).get("quality")
+        if observed is None:
+            continue
+        values = observed.asDict()
+        for key in values:
+            if key.startswith("passed:"):
+                rule = key.split(":", 1)[1]
+                rows.append((progress.batchId, rule, values[key], values[f"failed:{rule}"]))
+    if rows:
+        wh.spark.createDataFrame(rows, METRICS_SCHEMA).write.mode("append").parquet(wh.stream_dir("expectation_metrics"))
+
+
+def expectation_metrics(wh: Warehouse) -> DataFrame:
+    """Passed and failed rows per rule over every silver batch published so far."""
+    path = wh.stream_dir("expectation_metrics")
+    if not path_exists(wh.spark, path):
+        return wh.spark.createDataFrame([], "rule string, passed bigint, failed bigint")
+    per_batch = wh.spark.read.schema(METRICS_SCHEMA).parquet(path).dropDuplicates(["batch_id", "rule"])
+    return per_batch.groupBy("rule").agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
+
+
+def run_silver_and_audit(wh: Warehouse, catalog: DataFrame | None = None, terms: DataFrame | None = None) -> None:
     if not path_exists(wh.spark, wh.bronze.data.path):
         return
-    silver_q = append_stream(to_silver(wh.bronze.stream()), wh.stream_dir("silver_enrollment"))
+    silver_q = append_stream(observed_silver(wh.bronze.stream(), catalog, terms), wh.stream_dir("silver_enrollment"))
     audit_q = append_stream(to_audit(wh.bronze.stream()), wh.stream_dir("silver_audit"))
     silver_q.awaitTermination()
     audit_q.awaitTermination()
+    publish_metrics(wh, silver_q)
 
 
 def rebuild_gold(wh: Warehouse) -> None:
@@ -125,11 +181,14 @@ def register_tables(wh: Warehouse) -> None:
             spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('quality' = '{QUALITY[name]}')")
 
 
-def refresh(spark: SparkSession, sheet_stream: DataFrame, root: str) -> Warehouse:
-    """One restartable run of the whole enrollment flow into ``root``."""
+def refresh(spark: SparkSession, sheet_stream: DataFrame, root: str, catalog: DataFrame | None = None,
+            terms: DataFrame | None = None) -> Warehouse:
+    """One restartable run of the whole enrollment flow into ``root``.  With the
+    course catalog and academic terms, the silver stream also publishes the
+    reference rules' metrics."""
     wh = Warehouse(spark, root)
     run_bronze(wh, sheet_stream)
-    run_silver_and_audit(wh)
+    run_silver_and_audit(wh, catalog, terms)
     rebuild_gold(wh)
     register_tables(wh)
     return wh

@@ -104,3 +104,21 @@ def test_stateful_year_totals_resume(spark):
     q, table = monitors.year_totals_stream(wh.bronze.stream(), root + "/totals")
     q.awaitTermination()
     assert dict(tuple(r) for r in table.latest_by(["year"]).collect()) == {2014: 239, 2026: 141}
+
+
+def test_silver_stream_publishes_rule_metrics(spark, sf001):
+    from rostra.plans import checks
+    from rostra.streaming import jobs
+
+    got = {r["rule"]: (r["passed"], r["failed"]) for r in jobs.stream_expectation_metrics(spark, sf001).collect()}
+    # Over the first version of every path, as the stream reads them.
+    from rostra.operators import quality, versions
+    from rostra.operators.cleaning import to_bronze
+    from rostra.operators.enrich import with_period
+    from rostra.sources import tables
+
+    b = with_period(to_bronze(versions.earliest_versions(tables.sheet_rows(spark, sf001))))
+    b = quality.with_reference_flags(b, tables.read(spark, sf001, "course_catalog"), tables.read(spark, sf001, "academic_terms"))
+    want = {r["rule"]: (r["passed"], r["failed"]) for r in quality.rule_metrics(b, quality.enrollment_rules()).collect()}
+    assert got == want
+    assert set(got) == {r["rule"] for r in checks.expectation_metrics(spark, sf001).collect()}

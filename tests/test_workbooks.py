@@ -80,3 +80,11 @@ def test_workbook_bronze_is_bronze_of_decoded_rows(spark, sf001):
     again = to_bronze(plans.workbook_rows(spark, sf001), path_col="path")
     assert b.count() == again.count() > 0
     assert b.where(F.col("source_file_path").contains("~$")).count() == 0
+
+
+def test_incremental_workbook_bronze_matches_batch(spark, sf001):
+    from rostra.streaming import jobs
+
+    inc = jobs.workbook_bronze(spark, sf001)
+    batch = plans.workbook_bronze(spark, sf001)
+    assert sorted(map(tuple, inc.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
