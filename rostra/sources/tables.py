@@ -47,11 +47,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
 
     ``maxFileAge`` is lifted so back-filled files with old modification times are
     not skipped."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFileAge", "3650d")
-    )
+    from rostra.storage import is_dir
+
+    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -159,3 +159,30 @@ def inventory(files: DataFrame) -> DataFrame:
     return _spread(files.select("path", "modification_time", "length", "content")).mapInArrow(
         _inventory_batches, INVENTORY_SCHEMA
     )
+
+
+def landed_workbooks(spark, folder: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Workbook files of a landing folder (and its subfolders) as a binary file
+    listing, batch or streaming.  The extension is matched in any case, so a
+    report named ``.XLSX`` is still read (its name then gives no period and its
+    rows reach the audit table)."""
+    reader = spark.readStream if streaming else spark.read
+    reader = (
+        reader.format("binaryFile")
+        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+        .option("recursiveFileLookup", "true")
+    )
+    if streaming:
+        reader = reader.schema(BINARY_FILE_SCHEMA).option("maxFileAge", "3650d")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    df = reader.load(folder)
+    return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])

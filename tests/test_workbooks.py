@@ -88,3 +88,25 @@ def test_incremental_workbook_bronze_matches_batch(spark, sf001):
     inc = jobs.workbook_bronze(spark, sf001)
     batch = plans.workbook_bronze(spark, sf001)
     assert sorted(map(tuple, inc.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_landing_folder_stream_to_bronze(spark, tmp_path):
+    """Real .xlsx files in a landing folder, read by Spark's binary file source."""
+    from rostra.streaming.ingest import WorkbookBronzeTable, ingest_workbooks
+    from tests.sheets import GOLDEN, report
+
+    landing = tmp_path / "landing" / "campus_1" / "2014-09-30"
+    landing.mkdir(parents=True)
+    for path, rows in list(GOLDEN.items())[:2]:
+        name = path.rsplit("/", 1)[1]
+        (landing / name).write_bytes(workbook([("Enrollment", report(rows))]))
+    (landing / "~$r_fall_2014.xlsx").write_bytes(b"lock")
+    (landing / "notes.txt").write_text("not a workbook")
+    table = WorkbookBronzeTable(spark, str(tmp_path / "wb"))
+    files = wb.landed_workbooks(spark, str(tmp_path / "landing"), streaming=True)
+    ingest_workbooks(files, table).awaitTermination()
+    bronze = table.data.read()
+    assert bronze.count() == 3 + 5
+    assert bronze.where(F.col("source_file_path").endswith("r_fall_2014.xlsx")).count() == 3
+    ingest_workbooks(wb.landed_workbooks(spark, str(tmp_path / "landing"), streaming=True), table).awaitTermination()
+    assert table.data.read().count() == 8
