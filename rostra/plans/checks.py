@@ -13,7 +13,7 @@ from rostra.operators import quality
 from rostra.operators.cleaning import is_data_row, keep_condition, rejection_reason
 from rostra.operators.enrich import silver_projection, violation, with_period
 from rostra.operators.reference import broadcast_if_small
-from rostra.plans.enrollment import BRONZE_SQL, PERIOD_SQL, SILVER_SQL, bronze
+from rostra.plans.enrollment import BRONZE_SQL, PERIOD_SQL, SILVER_SQL, bronze, naive_utc
 from rostra.sources import tables
 from rostra.storage import publish
 
@@ -423,3 +423,9 @@ INFERRED_COLUMN_TYPES_SQL = " UNION ALL ".join(
        ELSE 'string' END AS inferred_type, count({c}) AS non_null FROM ({BRONZE_SQL}) b"""
     for raw, c in zip(layout.RAW_COLUMNS, layout.DATA_COLUMNS)
 )
+
+
+REJECTED_ROWS_SQL = naive_utc(REJECTED_ROWS_SQL, ["landed_at"])
+HEADER_MISMATCH_FILES_SQL = naive_utc(HEADER_MISMATCH_FILES_SQL, ["landed_at"])
+FOOTER_RECONCILIATION_SQL = naive_utc(FOOTER_RECONCILIATION_SQL, ["landed_at"])
+LATE_REPORTS_SQL = naive_utc(LATE_REPORTS_SQL, ["landed_at"])

@@ -120,6 +120,14 @@ def wide_year_window(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, over views named after the tables.
 
+
+def naive_utc(sql: str, columns: list[str]) -> str:
+    """Wrap a statement so the given timestamp columns come out as UTC wall-clock
+    timestamps, as Spark returns them in a UTC session."""
+    repl = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({repl}) FROM ({sql}) q"
+
+
 BRONZE_SQL = """
 SELECT _c0 AS Course_ID, _c1 AS Course_Title, _c2 AS Course_Name, _c3 AS Course_Section_Code,
        _c4 AS Course_Department, _c5 AS Instructor_Full_Name, _c6 AS UGrad, _c7 AS Grad,

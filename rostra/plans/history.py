@@ -12,7 +12,7 @@ from rostra.operators import versions as ver
 from rostra.operators.cleaning import to_bronze
 from rostra.operators.enrich import to_silver
 from rostra.operators.reference import broadcast_if_small
-from rostra.plans.enrollment import BRONZE_SQL, SILVER_SQL
+from rostra.plans.enrollment import BRONZE_SQL, SILVER_SQL, naive_utc
 from rostra.sources import tables
 from rostra.storage import publish
 
@@ -168,3 +168,9 @@ SELECT cid AS course_id,
        arg_max(coalesce(Course_Department, 'Unknown'), (landed_at, row_number, source_file_path)) AS Course_Department,
        min(landed_at) AS first_seen, max(landed_at) AS last_seen
 FROM b GROUP BY cid"""
+
+
+DUPLICATE_REPORTS_SQL = naive_utc(DUPLICATE_REPORTS_SQL, ["landed_at"])
+REPEATED_SECTION_ROWS_SQL = naive_utc(REPEATED_SECTION_ROWS_SQL, ["landed_at"])
+REPORT_VERSION_DIFFS_SQL = naive_utc(REPORT_VERSION_DIFFS_SQL, ["old_landed_at", "new_landed_at"])
+COURSE_DIMENSION_SQL = naive_utc(COURSE_DIMENSION_SQL, ["first_seen", "last_seen"])
