@@ -74,13 +74,18 @@ BREAKDOWN_MEASURES = {
 def gold_top_courses_by_term(silver_df: DataFrame, top: DataFrame | None = None, k: int = 5,
                              first_year: int = layout.FIRST_YEAR,
                              last_year: int = layout.LAST_YEAR) -> DataFrame:
-    """Eight-count breakdown by year and term of the top courses.  ``top`` may be
-    the stored top-course table, so both reports always agree on the five."""
+    """Eight-count breakdown by year and term of the top courses.
+
+    The facts are aggregated by course, year and term; the ranking sums that
+    aggregate again (one row per course, year and term instead of one per
+    section) and the breakdown keeps its rows for the top courses through a
+    broadcast semi join of the five keys.  ``top`` may be the stored top-course
+    table, so both reports agree on the five."""
     w = agg.in_years(silver_df, first_year, last_year)
+    per_term = agg.totals_by(w, layout.COURSE_KEY + ["year", "term"], BREAKDOWN_MEASURES)
     if top is None:
-        top = agg.top_groups(w, layout.COURSE_KEY, "Total", k, "total_enrollments")
-    facts = agg.semi_join_small(w, top.select(*layout.COURSE_KEY), layout.COURSE_KEY)
-    out = agg.totals_by(facts, layout.COURSE_KEY + ["year", "term"], BREAKDOWN_MEASURES)
+        top = agg.top_groups(per_term, layout.COURSE_KEY, "Total_enrollments", k, "total_enrollments")
+    out = agg.semi_join_small(per_term, top.select(*layout.COURSE_KEY), layout.COURSE_KEY)
     return out.orderBy(
         F.col("Total_enrollments").desc(), "year", "term", *layout.COURSE_KEY
     )
