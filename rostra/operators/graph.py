@@ -25,6 +25,7 @@ def components(edges: DataFrame, node: str, via: str, max_rounds: int = 200) ->
     for _ in range(max_rounds):
         lab = broadcast_if_small(labels, LABEL_BROADCAST_ROWS)
         via_min = e.join(lab, "n").groupBy("v").agg(F.min("label").alias("vl"))
+        via_min = broadcast_if_small(via_min, LABEL_BROADCAST_ROWS)
         node_min = e.join(via_min, "v").groupBy("n").agg(F.min("vl").alias("nl"))
         new = (
             labels.join(node_min, "n", "left")

@@ -9,7 +9,7 @@ or a whole path into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostra import layout
@@ -68,13 +68,19 @@ def content_fingerprints(bronze_rows: DataFrame, key: list[str]) -> DataFrame:
 
 def duplicate_groups(fingerprints: DataFrame) -> DataFrame:
     """Versions whose contents equal another version's: ``first_path`` is the
-    earliest landed (then smaller path) of the group, ``copies`` its size."""
-    g = Window.partitionBy("data_rows", "_h1", "_h2")
-    first = F.min_by("file_path", F.struct("landed_at", "file_path")).over(g)
-    return (
-        fingerprints.withColumn("copies", F.count(F.lit(1)).over(g))
-        .withColumn("first_path", first)
-        .withColumn("_first_landed", F.min_by("landed_at", F.struct("landed_at", "file_path")).over(g))
+    earliest landed (then smaller path) of the group, ``copies`` its size.
+
+    Groups are summarised by a partial aggregate and joined back, so a report
+    landed very many times is never sorted or gathered in one task."""
+    key = ["data_rows", "_h1", "_h2"]
+    first = F.min(F.struct("landed_at", "file_path"))
+    groups = fingerprints.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
+    groups = broadcast_if_small(groups, VERSION_BROADCAST_ROWS)
+    return fingerprints.join(groups, key).select(
+        *fingerprints.columns,
+        "copies",
+        F.col("_first.file_path").alias("first_path"),
+        F.col("_first.landed_at").alias("_first_landed"),
     )
 
 
