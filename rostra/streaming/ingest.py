@@ -72,6 +72,16 @@ def accept_first_versions(batch: DataFrame, accepted: DataFrame) -> tuple[DataFr
     return rows, chosen.where("_new").select(*VERSION)
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch made of a few large files arrives in fewer partitions than the
+    cluster has cores; spread it so parsing, writing and every downstream stream
+    reading its files run in parallel.  A batch of many files is left as it is."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < cores:
+        return batch.repartition(cores)
+    return batch
+
+
 def ingest_bronze(sheet_stream: DataFrame, table: BronzeTable) -> StreamingQuery:
     """Start the bronze stream (``availableNow``): first versions only, furniture
     stripped, columns named, appended exactly once per micro-batch."""
@@ -79,7 +89,7 @@ def ingest_bronze(sheet_stream: DataFrame, table: BronzeTable) -> StreamingQuery
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if table.versions.committed(batch_id):
             return
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             rows, new_versions = accept_first_versions(batch, table.versions.read())
             new_versions = new_versions.persist()
