@@ -70,3 +70,8 @@ def term_of(stem: Column | str) -> Column:
         .when(s.contains("spring") | s.contains("Spring"), F.lit("Spring"))
         .otherwise(F.lit("Unknown"))
     )
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _col(ts)))

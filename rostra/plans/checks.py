@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rostra import layout
 from rostra.functions.counts import is_malformed, parse_count
+from rostra.functions.periods import utc_date
 from rostra.operators import quality
 from rostra.operators.cleaning import is_data_row, keep_condition, rejection_reason
 from rostra.operators.enrich import silver_projection, violation, with_period
@@ -176,7 +177,7 @@ def footer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_reports(spark: SparkSession, data_dir: str, grace_days: int = 30) -> DataFrame:
     """Report versions that landed more than ``grace_days`` after their term
-    ended (UTC landing date; the session time zone is taken as UTC)."""
+    ended, counting from the UTC date of the landing."""
     versions = tables.sheet_rows(spark, data_dir).select(
         "landed_at", F.col("file_path").alias("source_file_path")
     ).distinct()
@@ -187,7 +188,7 @@ def late_reports(spark: SparkSession, data_dir: str, grace_days: int = 30) -> Da
         )
     )
     j = v.join(terms, (v["year_extracted"] == terms["_y"]) & (v["term_extracted"] == terms["_t"]), "inner")
-    j = j.withColumn("days_late", F.datediff(F.to_date("landed_at"), F.col("ends_on")).cast("int"))
+    j = j.withColumn("days_late", F.datediff(utc_date("landed_at"), F.col("ends_on")).cast("int"))
     return j.where(F.col("days_late") > grace_days).select(
         F.col("source_file_path").alias("file_path"),
         "landed_at",

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rostra import layout
+from rostra.functions.periods import utc_date
 from rostra.operators import aggregates as agg
 from rostra.operators.cleaning import is_data_row, to_bronze
 from rostra.operators.enrich import to_silver
@@ -62,7 +63,7 @@ def landing_stream(sheet_stream: DataFrame, root: str) -> tuple[StreamingQuery,
     """Sheet rows and usable data rows per landed file version, by landing date.
     State is per version, so distinct files per day stay exact."""
     per_version = sheet_stream.groupBy(
-        F.to_date("landed_at").alias("landing_date"), "file_path", "landed_at"
+        utc_date("landed_at").alias("landing_date"), "file_path", "landed_at"
     ).agg(F.count(F.lit(1)).alias("sheet_rows"), F.count_if(is_data_row()).alias("data_rows"))
     table = BatchTable(sheet_stream.sparkSession, f"{root}/data", VERSION_LOAD_SCHEMA)
     return keyed_updates(per_version, table, f"{root}/_checkpoint"), table
