@@ -194,6 +194,14 @@ def refresh(spark: SparkSession, sheet_stream: DataFrame, root: str, catalog: Da
     return wh
 
 
+def compact(wh: Warehouse) -> None:
+    """Snapshot the per-batch bronze folders and its versions table so batch
+    readers open a few large files instead of one folder per micro-batch.  The
+    streams keep reading the batch folders, which stay in place."""
+    wh.bronze.data.compact()
+    wh.bronze.versions.compact()
+
+
 ROW_COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows", T.LongType())])
 
 

@@ -122,3 +122,28 @@ def test_silver_stream_publishes_rule_metrics(spark, sf001):
     want = {r["rule"]: (r["passed"], r["failed"]) for r in quality.rule_metrics(b, quality.enrollment_rules()).collect()}
     assert got == want
     assert set(got) == {r["rule"] for r in checks.expectation_metrics(spark, sf001).collect()}
+
+
+def test_compaction_keeps_the_current_table(spark):
+    t = BatchTable(spark, tempfile.mkdtemp(prefix="bt-") + "/t", monitors.YEAR_TOTALS_SCHEMA)
+    t.write(spark.createDataFrame([(2014, 5), (2015, 1)], monitors.YEAR_TOTALS_SCHEMA), 0)
+    t.write(spark.createDataFrame([(2014, 7)], monitors.YEAR_TOTALS_SCHEMA), 1)
+    before = sorted(map(tuple, t.latest_by(["year"]).collect()))
+    assert t.compact(["year"]) == 1
+    t.write(spark.createDataFrame([(2016, 2)], monitors.YEAR_TOTALS_SCHEMA), 2)
+    after = sorted(map(tuple, t.latest_by(["year"]).collect()))
+    assert before == [(2014, 7), (2015, 1)]
+    assert after == [(2014, 7), (2015, 1), (2016, 2)]
+    assert t.read().where("batch_id <= 1").count() == 2
+
+
+def test_compacted_bronze_reads_the_same(spark):
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="wh-")
+    rows = golden_rows()
+    land(spark, landing, rows[:20])
+    land(spark, landing, rows[20:])
+    wh = P.Warehouse(spark, root)
+    P.run_bronze(wh, stream(spark, landing, per_trigger=1))
+    before = sorted(map(tuple, wh.read("bronze_enrollment").collect()), key=str)
+    P.compact(wh)
+    assert sorted(map(tuple, wh.read("bronze_enrollment").collect()), key=str) == before
