@@ -11,7 +11,7 @@ from rostra import layout
 from rostra.functions.counts import is_malformed, parse_count
 from rostra.functions.periods import utc_date
 from rostra.operators import quality
-from rostra.operators.cleaning import is_data_row, keep_condition, rejection_reason
+from rostra.operators.cleaning import is_data_row, rejection_reason
 from rostra.operators.enrich import silver_projection, violation, with_period
 from rostra.operators.reference import broadcast_if_small
 from rostra.plans.enrollment import BRONZE_SQL, PERIOD_SQL, SILVER_SQL, bronze, naive_utc

@@ -3,7 +3,6 @@ archives, and a round trip of landed sheet rows through real .xlsx bytes."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from rostra.operators.cleaning import to_bronze
