@@ -5,6 +5,8 @@ The input has the columns a binary file listing gives (``path``,
 ``spark.read.format("binaryFile")``, ``readStream.format("binaryFile")`` and a
 table of landed workbook bytes.  Decoding runs on executors in ``mapInArrow``;
 each file is decoded by one task and its rows leave in bounded Arrow batches.
+Input batches are bounded by ``spark.sql.execution.arrow.maxBytesPerBatch``
+(64 MB by default), so a worker holds at most that plus the file it decodes.
 """
 
 from __future__ import annotations
