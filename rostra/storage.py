@@ -28,6 +28,35 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def commit_dir(spark: SparkSession, staged: str, target: str) -> bool:
+    """Publish a fully written folder under its final name with one rename, so
+    readers see all of it or none of it.  False if ``target`` already exists."""
+    jvm = spark.sparkContext._jvm
+    fs, src = _fs_path(spark, staged)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(dst):
+        return False
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
+
+
+def write_committed(df, spark: SparkSession, target: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` to a fresh staging folder beside ``target`` and rename it into
+    place.  Nothing is overwritten or deleted: an attempt that failed part-way
+    leaves only its own staging folder, and a target that exists is kept.  The
+    staging folder's name starts with a dot, which Spark's file listing skips, so
+    neither batch readers nor file streams ever see a half-written folder."""
+    if path_exists(spark, target):
+        return False
+    parent, base = target.rstrip("/").rsplit("/", 1)
+    staged = f"{parent}/.staging-{base}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staged)
+    return commit_dir(spark, staged, target)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (none if it does not exist)."""
     fs, p = _fs_path(spark, path)

@@ -1,10 +1,11 @@
 """Tables written one micro-batch at a time.
 
-Each micro-batch goes to its own folder ``batch_id=<n>``.  The folder's
-``_SUCCESS`` marker, written by Spark when the write job commits, records that
-the batch is complete; a micro-batch replayed after a failure finds the marker
-and writes nothing, so every batch lands exactly once however often the stream
-restarts.  Readers see the folders as one table with a ``batch_id`` column.
+Each micro-batch goes to its own folder ``batch_id=<n>``, written to a fresh
+staging folder and renamed into place once complete, so readers (batch or
+streaming) see a batch whole or not at all.  A micro-batch replayed after a
+failure finds its folder and writes nothing, so every batch lands exactly once
+however often the stream restarts.  Readers see the folders as one table with a
+``batch_id`` column.
 
 Batch folders accumulate; :meth:`BatchTable.compact` writes everything up to a
 batch into one snapshot beside the table (never inside it, so streams reading
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rostra.storage import list_dirs, path_exists
+from rostra.storage import list_dirs, path_exists, write_committed
 
 
 class BatchTable:
@@ -31,14 +32,14 @@ class BatchTable:
         return f"{self.path}/batch_id={batch_id}"
 
     def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.batch_path(batch_id)}/_SUCCESS")
+        return path_exists(self.spark, self.batch_path(batch_id))
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write one batch unless it is already committed; True if written."""
         if self.committed(batch_id):
             return False
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.batch_path(batch_id))
-        return True
+        cols = df.select(*[f.name for f in self.schema.fields])
+        return write_committed(cols, self.spark, self.batch_path(batch_id))
 
     @property
     def full_schema(self) -> T.StructType:
@@ -51,7 +52,7 @@ class BatchTable:
     def latest_snapshot(self) -> int | None:
         """Highest batch id covered by a committed snapshot."""
         done = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.snapshot_root)
-                if d.startswith("upto=") and path_exists(self.spark, f"{self.snapshot_root}/{d}/_SUCCESS")]
+                if d.startswith("upto=")]
         return max(done) if done else None
 
     def _batches(self) -> DataFrame:
@@ -70,8 +71,8 @@ class BatchTable:
     def compact(self, keys: list[str] | None = None) -> int | None:
         """Write the rows of every committed batch so far (with ``keys``: only the
         current row per key) into one snapshot; returns the batch id covered."""
-        ids = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path) if d.startswith("batch_id=")]
-        ids = [i for i in ids if self.committed(i)]
+        ids = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path)
+               if d.startswith("batch_id=")]
         if not ids:
             return None
         upto = max(ids)
@@ -79,9 +80,7 @@ class BatchTable:
         if keys:
             w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
             rows = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        target = f"{self.snapshot_root}/upto={upto}"
-        if not path_exists(self.spark, f"{target}/_SUCCESS"):
-            rows.write.mode("overwrite").parquet(target)
+        write_committed(rows, self.spark, f"{self.snapshot_root}/upto={upto}")
         return upto
 
     def latest_by(self, keys: list[str]) -> DataFrame:

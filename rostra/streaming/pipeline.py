@@ -8,13 +8,14 @@ Order of work on every run:
    other appends the audit copy of incomplete rows; each has its own checkpoint
    and Spark's file sink commits its files exactly once;
 3. after both have committed, the four gold tables are recomputed in full from
-   the stored silver table and replaced;
+   the stored silver table; each run writes a new version folder (``v=<n>``),
+   committed by a rename, and the catalog entry is pointed at it, so readers
+   switch from one complete version to the next;
 4. the tables are registered with comments and layer tags.
 
 A rerun with nothing new changes nothing; a run stopped anywhere resumes from the
-checkpoints without losing or repeating rows.  Plain Parquet gives no atomic
-replace, so a reader may briefly see a gold table mid-overwrite; a transactional
-table format removes that window.
+checkpoints without losing or repeating rows.  Nothing is deleted: earlier gold
+versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from rostra.operators import quality
 from rostra.operators.enrich import silver_projection, to_audit, with_period
 from rostra.plans import enrollment as E
-from rostra.storage import path_exists
+from rostra.storage import list_dirs, path_exists, write_committed
 from rostra.streaming.ingest import BronzeTable, ingest_bronze
 
 COMMENTS = {
@@ -44,6 +45,7 @@ COMMENTS = {
 }
 QUALITY = {"bronze_enrollment": "bronze", "silver_enrollment": "silver", "silver_audit": "silver"}
 DATASETS = list(COMMENTS)
+GOLD = ["ugrad_by_year", "total_by_year", "top_courses", "top_courses_by_term"]
 
 
 class Warehouse:
@@ -58,9 +60,15 @@ class Warehouse:
     def stream_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def gold_version(self, name: str) -> int | None:
+        versions = [int(d[2:]) for d in list_dirs(self.spark, f"{self.root}/{name}") if d.startswith("v=")]
+        return max(versions) if versions else None
+
     def data_path(self, name: str) -> str:
         if name == "bronze_enrollment":
             return self.bronze.data.path
+        if name in GOLD:
+            return f"{self.root}/{name}/v={self.gold_version(name) or 0}"
         return f"{self.root}/{name}/data"
 
     def read(self, name: str) -> DataFrame:
@@ -153,16 +161,15 @@ def rebuild_gold(wh: Warehouse) -> None:
     if not path_exists(wh.spark, wh.data_path("silver_enrollment") + "/_spark_metadata"):
         return
     silver = wh.read("silver_enrollment")
-    top = E.gold_top_courses(silver)
-    top.write.mode("overwrite").parquet(wh.data_path("top_courses"))
+
+    def replace(name: str, df: DataFrame) -> None:
+        write_committed(df, wh.spark, f"{wh.root}/{name}/v={(wh.gold_version(name) or 0) + 1}")
+
+    replace("top_courses", E.gold_top_courses(silver))
     stored_top = wh.read("top_courses")
-    gold = {
-        "ugrad_by_year": E.gold_ugrad_by_year(silver),
-        "total_by_year": E.gold_total_by_year(silver),
-        "top_courses_by_term": E.gold_top_courses_by_term(silver, top=stored_top),
-    }
-    for name, df in gold.items():
-        df.write.mode("overwrite").parquet(wh.data_path(name))
+    replace("ugrad_by_year", E.gold_ugrad_by_year(silver))
+    replace("total_by_year", E.gold_total_by_year(silver))
+    replace("top_courses_by_term", E.gold_top_courses_by_term(silver, top=stored_top))
 
 
 def register_tables(wh: Warehouse) -> None:
@@ -177,6 +184,9 @@ def register_tables(wh: Warehouse) -> None:
         if not spark.catalog.tableExists(table):
             comment = COMMENTS[name].replace("'", "")
             spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}' COMMENT '{comment}'")
+        elif name in GOLD:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
         if name in QUALITY:
             spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('quality' = '{QUALITY[name]}')")
 
