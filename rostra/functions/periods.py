@@ -55,7 +55,9 @@ def year_of(
     first ``m.d.yy``, else NULL.  Both patterns are unanchored, as in the reports'
     naming habits (``r_3.19.2024`` reads as 2020)."""
     s = _col(stem)
-    # The cheap contains() guards skip the regex for stems that cannot match.
+    # The cheap contains() guards skip the regex for stems that cannot match, and
+    # nullif keeps the empty no-match result away from try_cast, whose failed
+    # parse is several times slower than a NULL.
     four = F.when(s.contains("_"), F.nullif(F.regexp_extract(s, four_digit, 1), F.lit("")))
     two = F.when(s.contains("."), F.nullif(F.regexp_extract(s, dotted_date, 1), F.lit("")))
     return F.coalesce(four.try_cast("int"), (F.lit(2000) + two.try_cast("int")).cast("int"))
