@@ -37,29 +37,43 @@ def department_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_department(window_silver(spark, data_dir), tables.read(spark, data_dir, "departments"))
 
 
+def department_term_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sections, enrollments and withdrawals per reconciled department, college,
+    year and term.
+
+    Rows are first summed per reported department text, year and term (a partial
+    aggregate, so a hot department costs one row per partition); the name
+    matching and the join to the registrar's list then run on those few groups,
+    not on every row, and the groups are summed again by the matched name."""
+    pre = window_silver(spark, data_dir).groupBy("Course_Department", "year", "term").agg(
+        F.count(F.lit(1)).alias("_n"), agg.total("Total", "_total"), agg.total("Withdraw", "_withdraw")
+    )
+    named = with_department(pre, tables.read(spark, data_dir, "departments"))
+    return named.groupBy("department", "college", "year", "term").agg(
+        F.sum("_n").alias("sections"), F.sum("_total").alias("total"), F.sum("_withdraw").alias("withdraw")
+    )
+
+
 def department_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sections and enrollments per registrar department and year."""
-    df = department_silver(spark, data_dir)
-    return df.groupBy("department", "year").agg(
-        F.count(F.lit(1)).alias("sections"), agg.total("Total", "total")
-    )
+    df = department_term_sums(spark, data_dir)
+    return df.groupBy("department", "year").agg(F.sum("sections").alias("sections"), F.sum("total").alias("total"))
 
 
 def college_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sections and enrollments per college and year; unmatched departments form
     the NULL college."""
-    df = department_silver(spark, data_dir)
-    return df.groupBy("college", "year").agg(
-        F.count(F.lit(1)).alias("sections"), agg.total("Total", "total")
-    )
+    df = department_term_sums(spark, data_dir)
+    return df.groupBy("college", "year").agg(F.sum("sections").alias("sections"), F.sum("total").alias("total"))
 
 
 def enrollment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by department, year and term with every subtotal and a grand total;
-    ``level`` is the number of grouping columns kept."""
-    df = department_silver(spark, data_dir)
+    ``level`` is the number of grouping columns kept.  The rollup expands the
+    pre-summed groups, not the rows."""
+    df = department_term_sums(spark, data_dir)
     out = df.rollup("department", "year", "term").agg(
-        agg.total("Total", "total"), F.grouping_id().alias("_gid")
+        F.sum("total").alias("total"), F.grouping_id().alias("_gid")
     )
     return out.select(
         (F.lit(3) - F.bit_count("_gid")).cast("int").alias("level"),
@@ -173,8 +187,8 @@ def top_courses_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten registrar departments with the most enrollments, 2014 to 2026."""
-    df = department_silver(spark, data_dir)
-    top = agg.top_groups(df, ["department"], "Total", 10, "total")
+    per = department_term_sums(spark, data_dir).groupBy("department").agg(F.sum("total").alias("total"))
+    top = per.orderBy(*agg.ranking_order("total", ["department"])).limit(10)
     w = Window.orderBy(F.col("total").desc(), F.col("department").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "department", "total")
 
@@ -206,8 +220,9 @@ def course_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withdrawal_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals relative to enrollments per department and year."""
-    df = department_silver(spark, data_dir)
-    per = df.groupBy("department", "year").agg(agg.total("Withdraw", "withdraw"), agg.total("Total", "total"))
+    per = department_term_sums(spark, data_dir).groupBy("department", "year").agg(
+        F.sum("withdraw").alias("withdraw"), F.sum("total").alias("total")
+    )
     return per.withColumn("rate", win.ratio(F.col("withdraw"), F.col("total")))
 
 
