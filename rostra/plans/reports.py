@@ -3,8 +3,10 @@ rankings, trends and department-level views.
 
 All read the landed sheet rows (and the registrar's department list where a
 department is reconciled), derive silver on the fly and aggregate on Spark.
-Departments are matched to the registrar's names by a broadcast join of the
-48-row list, so silver is never shuffled for it.
+Department reports first sum the rows per reported department text and the
+other grouping columns; the name matching and a broadcast join of the
+registrar's list then run on those groups rather than on every row, and the
+groups are summed again by the matched name.
 """
 
 from __future__ import annotations
@@ -119,8 +121,10 @@ def course_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's share of its department's enrollments in a year."""
-    df = department_silver(spark, data_dir).withColumn("course_id", course_id_key("Course_ID"))
-    per = df.groupBy("department", "year", "course_id").agg(agg.total("Total", "total"))
+    pre = window_silver(spark, data_dir).withColumn("course_id", course_id_key("Course_ID")).groupBy(
+        "Course_Department", "year", "course_id").agg(agg.total("Total", "_total"))
+    named = with_department(pre, tables.read(spark, data_dir, "departments"))
+    per = named.groupBy("department", "year", "course_id").agg(F.sum("_total").alias("total"))
     dept_total = F.sum("total").over(Window.partitionBy("department", "year"))
     return per.withColumn("share", win.ratio(F.col("total"), dept_total))
 
@@ -161,8 +165,10 @@ def section_size_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Computed from counts per distinct size, so no group is ever materialised:
     the window runs over at most one row per distinct size."""
-    df = department_silver(spark, data_dir)
-    sizes = df.groupBy("department", "year", F.col("Total").alias("size")).agg(F.count(F.lit(1)).alias("n"))
+    pre = window_silver(spark, data_dir).groupBy("Course_Department", "year", F.col("Total").alias("size")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    named = with_department(pre, tables.read(spark, data_dir, "departments"))
+    sizes = named.groupBy("department", "year", "size").agg(F.sum("_n").alias("n"))
     g = Window.partitionBy("department", "year")
     sizes = sizes.withColumn("cum", F.sum("n").over(g.orderBy("size").rowsBetween(Window.unboundedPreceding, 0)))
     sizes = sizes.withColumn("sections", F.sum("n").over(g))
