@@ -210,12 +210,14 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("course_id").alias("_cid"), F.col("course_title").alias("_cat_title"),
         F.col("dept_name").alias("_cat_dept")
     )
-    s = silver(spark, data_dir)
-    j = s.join(broadcast_if_small(ref), s["Course_ID"] == F.col("_cid"), "inner")
+    pre = silver(spark, data_dir).groupBy("Course_ID", "Course_Title", "Course_Department").agg(
+        F.count(F.lit(1)).alias("_n"))
+    j = pre.join(broadcast_if_small(ref), pre["Course_ID"] == F.col("_cid"), "inner")
+    n = F.col("_n")
     return j.groupBy(F.col("_cid").alias("course_id")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.col("Course_Title").eqNullSafe(F.col("_cat_title"))).alias("title_mismatch"),
-        F.count_if(~F.col("Course_Department").eqNullSafe(F.col("_cat_dept"))).alias("department_mismatch"),
+        F.sum(n).alias("rows"),
+        F.sum(F.when(~F.col("Course_Title").eqNullSafe(F.col("_cat_title")), n).otherwise(0)).alias("title_mismatch"),
+        F.sum(F.when(~F.col("Course_Department").eqNullSafe(F.col("_cat_dept")), n).otherwise(0)).alias("department_mismatch"),
     )
 
 

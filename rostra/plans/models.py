@@ -13,7 +13,8 @@ from rostra.operators import aggregates as agg
 from rostra.operators import graph, learning
 from rostra.operators.windows import ratio, value_at_offset
 from rostra.plans.enrollment import silver
-from rostra.plans.reports import COURSE_WINDOW_SQL, course_silver, department_silver, named_instructors, window_silver
+from rostra.functions.keys import instructor_key
+from rostra.plans.reports import COURSE_WINDOW_SQL, course_silver, department_silver, named_rows, window_silver
 
 QUANTILE_ACCURACY = 1000  # rank error at most 1/1000 of a group's rows
 
@@ -32,9 +33,12 @@ def approx_section_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_instructors(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate (1% relative standard deviation) of distinct
-    instructors per year."""
-    df = named_instructors(window_silver(spark, data_dir).where(F.col("year") > 0))
-    return df.groupBy("year").agg(F.approx_count_distinct("instructor", 0.01).alias("instructors"))
+    instructors per year.  Names are reduced to distinct (name, year) pairs
+    before the Python normalisation step."""
+    pairs = named_rows(window_silver(spark, data_dir).where(F.col("year") > 0)).select(
+        "Instructor_Full_Name", "year").distinct()
+    keyed = pairs.withColumn("instructor", instructor_key("Instructor_Full_Name"))
+    return keyed.groupBy("year").agg(F.approx_count_distinct("instructor", 0.01).alias("instructors"))
 
 
 def heavy_hitter_courses(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -89,8 +93,10 @@ def course_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 def shared_instructor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of courses linked by a shared named instructor."""
-    df = named_instructors(silver(spark, data_dir)).withColumn("course_id", course_id_key("Course_ID"))
-    return graph.components(df.select("course_id", "instructor"), "course_id", "instructor")
+    edges = named_rows(silver(spark, data_dir)).select(
+        course_id_key("Course_ID").alias("course_id"), "Instructor_Full_Name").distinct()
+    edges = edges.withColumn("instructor", instructor_key("Instructor_Full_Name"))
+    return graph.components(edges.select("course_id", "instructor"), "course_id", "instructor")
 
 
 def forecast_features(yearly: DataFrame) -> DataFrame:

@@ -200,18 +200,27 @@ def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def instructor_term_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sections taught and students enrolled per instructor, year and term."""
-    df = named_instructors(silver(spark, data_dir).where(F.col("year") > 0))
-    return df.groupBy("instructor", "year", "term").agg(
-        F.count(F.lit(1)).alias("sections"), agg.total("Total", "students")
+    """Sections taught and students enrolled per instructor, year and term.
+
+    Rows are summed per reported name first, so the Unicode normalisation (a
+    Python step) runs once per name, year and term rather than once per row."""
+    df = named_rows(silver(spark, data_dir).where(F.col("year") > 0))
+    pre = df.groupBy("Instructor_Full_Name", "year", "term").agg(
+        F.count(F.lit(1)).alias("_n"), agg.total("Total", "_students"))
+    keyed = pre.withColumn("instructor", instructor_key("Instructor_Full_Name"))
+    return keyed.groupBy("instructor", "year", "term").agg(
+        F.sum("_n").alias("sections"), F.sum("_students").alias("students")
     )
 
 
+def named_rows(df: DataFrame) -> DataFrame:
+    """Rows that name an instructor (placeholders such as ``Staff`` left out)."""
+    return df.where(~F.col("Instructor_Full_Name").isin(layout.PLACEHOLDER_INSTRUCTORS))
+
+
 def named_instructors(df: DataFrame) -> DataFrame:
     """Rows that name an instructor, with the normalised ``instructor`` value."""
-    return df.where(~F.col("Instructor_Full_Name").isin(layout.PLACEHOLDER_INSTRUCTORS)).withColumn(
-        "instructor", instructor_key("Instructor_Full_Name")
-    )
+    return named_rows(df).withColumn("instructor", instructor_key("Instructor_Full_Name"))
 
 
 def course_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
