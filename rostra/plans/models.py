@@ -44,12 +44,12 @@ def approx_distinct_instructors(spark: SparkSession, data_dir: str) -> DataFrame
 def heavy_hitter_courses(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Courses carrying at least ``share`` of the window's enrollments.
 
-    One aggregation pass with map-side combine gives every course's total; with
-    far fewer courses than rows the totals are exact, which is within any error
-    bound."""
-    df = course_silver(spark, data_dir)
-    grand = df.agg(agg.total("Total", "t")).first()["t"] or 0
-    per = df.groupBy("course_id").agg(agg.total("Total", "est_total"))
+    One pass over the rows: a partial aggregate gives every course's total, which
+    is checkpointed (far fewer courses than rows); the grand total and the
+    threshold are read from that small table.  The totals are exact, which is
+    within any error bound."""
+    per = course_silver(spark, data_dir).groupBy("course_id").agg(agg.total("Total", "est_total")).checkpoint()
+    grand = per.agg(F.sum("est_total").alias("t")).first()["t"] or 0
     return per.where(F.col("est_total") >= F.lit(share * grand))
 
 
