@@ -149,14 +149,16 @@ def moving_average_3yr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campus_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, sections and enrollments per campus (landing folder) and year."""
-    df = window_silver(spark, data_dir, keep=["source_file_path"]).withColumn(
-        "campus", campus_of("source_file_path")
-    )
-    return df.groupBy("campus", "year").agg(
-        F.count_distinct("source_file_path").alias("files"),
-        F.count(F.lit(1)).alias("sections"),
-        agg.total("Total", "total"),
+    """Files, sections and enrollments per campus (landing folder) and year.
+
+    Rows are summed per file and year first; each such group is one file, so the
+    distinct file count is a plain count of groups and the campus is read from
+    each path once."""
+    pre = window_silver(spark, data_dir, keep=["source_file_path"]).groupBy("source_file_path", "year").agg(
+        F.count(F.lit(1)).alias("_n"), agg.total("Total", "_total"))
+    per = pre.withColumn("campus", campus_of("source_file_path"))
+    return per.groupBy("campus", "year").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("_n").alias("sections"), F.sum("_total").alias("total")
     )
 
 
