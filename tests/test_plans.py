@@ -38,3 +38,17 @@ def test_breakdown_joins_top_courses_by_broadcast(spark, sf001):
 def test_department_list_is_broadcast(spark, sf001):
     p = plan(reports.department_year_totals(spark, sf001))
     assert "BroadcastHashJoin" in p
+
+
+def test_department_names_are_matched_after_pre_aggregation(spark, sf001):
+    p = plan(reports.department_year_totals(spark, sf001))
+    join_at = p.index("BroadcastHashJoin")
+    # A partial and final aggregate by reported text sit below the join, and the
+    # re-aggregation by matched name above it.
+    assert p[join_at:].count("HashAggregate") >= 2 and p[:join_at].count("HashAggregate") >= 1
+
+
+def test_instructor_names_are_normalised_on_groups(spark, sf001):
+    p = plan(reports.instructor_term_load(spark, sf001))
+    python_at = p.index("ArrowEvalPython")
+    assert "HashAggregate" in p[python_at:]
