@@ -256,9 +256,10 @@ def size_bucket(size):
 
 
 def section_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sections per year in fixed size buckets."""
-    df = window_silver(spark, data_dir).withColumn("bucket", size_bucket(F.col("Total")))
-    return df.groupBy("year", "bucket").agg(F.count(F.lit(1)).alias("sections"))
+    """Sections per year in fixed size buckets, bucketing the per-size counts."""
+    sizes = window_silver(spark, data_dir).groupBy("year", "Total").agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.withColumn("bucket", size_bucket(F.col("Total"))).groupBy("year", "bucket").agg(
+        F.sum("_n").alias("sections"))
 
 
 def category_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
