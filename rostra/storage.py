@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -83,10 +85,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def publish(df, spark: SparkSession, name: str, partition_by: list[str] | None = None):
-    """Write ``df`` as a new table under :func:`work_root` and return it read back."""
+    """Write ``df`` as a new table under :func:`work_root` and return it read back.
+
+    The table takes the place of the shuffle files behind it, so executors delete
+    those at once rather than when the session happens to collect its garbage."""
     path = new_run_dir(spark, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        writer.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path), path
