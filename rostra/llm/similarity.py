@@ -104,8 +104,8 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     classes = members.where("n > 0").groupBy("s", "n").agg(F.min(F.struct("id", "version")).alias("first"))
     alone = (texts.select("text").mapInArrow(low_ngrams, "g long, s long").groupBy("g").agg(F.min("s").alias("s"), F.max("s").alias("t"))
              .where("s = t").groupBy("s").agg(F.count("*").alias("alone")))
-    linkable = (classes.join(alone, "s", "left").where(F.coalesce("alone", F.lit(0)) <= at_least.missing(F.col("n")))
-                .select(F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version")))
+    linkable, _ = publish(classes.join(alone, "s", "left").where(F.coalesce("alone", F.lit(0)) <= at_least.missing(F.col("n")))
+                .select(F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version")), spark, "similar-linkable")
     chosen = texts.join(linkable, texts["id"].eqNullSafe(linkable["first_id"]) & texts["version"].eqNullSafe(linkable["first_version"]), "left_semi")
     sets, _ = publish(chosen.select("text").mapInArrow(whole_sets, "s long, grams array<long>").dropDuplicates(["s"]), spark, "similar-sets")
 
