@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from rostra import layout
 
 
-def parse_count(cell: Column | str) -> Column:
-    """Lenient integer value of a count cell, NULL when unusable."""
+def parse_count(cell: Column | str, kind: str = "int") -> Column:
+    """Lenient integer value of a count cell, NULL when unusable or too large for ``kind``."""
     c = F.col(cell) if isinstance(cell, str) else cell
     # Fast path: a cell that is already the canonical text of an int (``27``,
     # ``-1``) matches the pattern with that value; only other cells pay for the regex.
-    direct = c.try_cast("int")
+    direct = c.try_cast(kind)
     canonical = F.when(direct.cast("string") == c, direct)
     digits = F.nullif(F.regexp_extract(c, layout.COUNT_PATTERN, 1), F.lit(""))
-    return F.coalesce(canonical, digits.try_cast("int"))
+    return F.coalesce(canonical, digits.try_cast(kind))
 
 
 def is_malformed(cell: Column | str) -> Column:

@@ -31,8 +31,9 @@ def department_key(name: Column | str) -> Column:
 
 
 def campus_of(path: Column | str) -> Column:
-    """Campus folder of a landed report: the third-last ``/`` segment of its path."""
-    return F.element_at(F.split(_col(path), "/"), -3)
+    """Campus folder of a landed report: the third-last ``/`` segment of its path; NULL
+    for a path of fewer segments."""
+    return F.try_element_at(F.split(_col(path), "/"), F.lit(-3))
 
 
 @F.pandas_udf(StringType())

@@ -23,7 +23,7 @@ def _nearest(features: list[str], centres: list[list[float]]) -> tuple[Column, C
     return cluster, best
 
 
-def kmeans(points: DataFrame, features: list[str], k: int, seed: int = 7, max_rounds: int = 300) -> DataFrame:
+def kmeans(points: DataFrame, features: list[str], k: int, seed: int = 7) -> DataFrame:
     """Assign every point a cluster 0..k-1 such that it is nearest (Euclidean) to
     its own cluster's mean and no cluster is empty.
 
@@ -39,7 +39,7 @@ def kmeans(points: DataFrame, features: list[str], k: int, seed: int = 7, max_ro
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centres) < k:
         centres.append(list(centres[-1]))
-    for _ in range(max_rounds):
+    while True:
         cluster, dist = _nearest(features, centres)
         assigned = pts.withColumn("cluster", cluster).withColumn("_dist", dist)
         means = {r["cluster"]: [r[f] for f in features]
@@ -51,7 +51,7 @@ def kmeans(points: DataFrame, features: list[str], k: int, seed: int = 7, max_ro
             else:
                 far = assigned.orderBy(F.col("_dist").desc()).select(*features).first()
                 new.append([float(far[f]) for f in features])
-        if all(np.allclose(a, b, rtol=0, atol=1e-12) for a, b in zip(new, centres)):
+        if all(np.allclose(a, b, rtol=1e-12, atol=1e-12) for a, b in zip(new, centres)):
             break
         centres = new
     cluster, _ = _nearest(features, centres)

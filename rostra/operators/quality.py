@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from rostra import layout
 from rostra.functions.counts import is_malformed, parse_count
 from rostra.operators.enrich import violation
-from rostra.operators.reference import broadcast_if_small
 
 
 def all_of(conds: list[Column]) -> Column:
@@ -38,10 +37,10 @@ def with_reference_flags(df: DataFrame, catalog: DataFrame, terms: DataFrame) ->
     """Add ``_known_course`` (exact Course_ID in the catalog) and ``_known_period``
     (the extracted year and term name an academic term).  Both reference tables
     are deduplicated on their keys and broadcast while small."""
-    courses = broadcast_if_small(
+    courses = (
         catalog.select(F.col("course_id").alias("_cat_id")).distinct().withColumn("_known_course", F.lit(True))
     )
-    periods = broadcast_if_small(
+    periods = (
         terms.select(F.col("year").alias("_t_year"), F.col("term").alias("_t_term"))
         .distinct()
         .withColumn("_known_period", F.lit(True))

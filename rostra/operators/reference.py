@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 
 from rostra.functions.keys import department_key
 
-# Reference tables broadcast to every task only while they stay under this many
-# rows; above it the join falls back to a shuffle join planned by Spark.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The check is a bounded ``limit`` count, so it never scans more than
-    ``max_rows + 1`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def department_names(departments: DataFrame) -> DataFrame:
     """One row per department matching key: the registrar's name and college."""
@@ -43,7 +29,7 @@ def with_department(df: DataFrame, departments: DataFrame, col: str = "Course_De
     """Add ``department``: the registrar's name equal to ``col`` after trimming,
     collapsing white space and ignoring case, else ``col`` unchanged; and
     ``college``, NULL when nothing matched."""
-    names = broadcast_if_small(department_names(departments))
+    names = department_names(departments)
     joined = df.withColumn("_dept_key", department_key(col)).join(names, "_dept_key", "left")
     return (
         joined.withColumn("department", F.coalesce(F.col("_dept_name"), F.col(col)))

@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostra import layout
-from rostra.operators.reference import broadcast_if_small
 
 VERSION = ["file_path", "landed_at"]
 
-# Versions tables are broadcast below this many rows, else shuffle-joined.
-VERSION_BROADCAST_ROWS = 2_000_000
 
 
 def version_bounds(sheet: DataFrame) -> DataFrame:
@@ -30,7 +27,7 @@ def version_bounds(sheet: DataFrame) -> DataFrame:
 
 def rows_of_versions(sheet: DataFrame, versions: DataFrame) -> DataFrame:
     """Sheet rows belonging to the given ``(file_path, landed_at)`` versions."""
-    v = broadcast_if_small(versions.select(*VERSION), VERSION_BROADCAST_ROWS)
+    v = versions.select(*VERSION)
     return sheet.join(v, VERSION, "left_semi")
 
 
@@ -75,7 +72,6 @@ def duplicate_groups(fingerprints: DataFrame) -> DataFrame:
     key = ["data_rows", "_h1", "_h2"]
     first = F.min(F.struct("landed_at", "file_path"))
     groups = fingerprints.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
-    groups = broadcast_if_small(groups, VERSION_BROADCAST_ROWS)
     return fingerprints.join(groups, key).select(
         *fingerprints.columns,
         "copies",

@@ -13,7 +13,6 @@ from rostra.functions.periods import utc_date
 from rostra.operators import quality
 from rostra.operators.cleaning import is_data_row, rejection_reason
 from rostra.operators.enrich import silver_projection, violation, with_period
-from rostra.operators.reference import broadcast_if_small
 from rostra.plans.enrollment import BRONZE_SQL, PERIOD_SQL, SILVER_SQL, bronze, naive_utc
 from rostra.sources import tables
 from rostra.storage import publish
@@ -164,7 +163,7 @@ def footer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     per = sheet.groupBy(*VERSION).agg(
         F.count_if(kept).alias("data_rows"),
         F.min_by(rows_n, F.when(rows_n.isNotNull(), F.col("row_number"))).alias("stated_rows"),
-        F.min_by(parse_count("_c13").cast("bigint"), F.when(is_total, F.col("row_number"))).alias("stated_total"),
+        F.min_by(parse_count("_c13", "bigint"), F.when(is_total, F.col("row_number"))).alias("stated_total"),
         F.sum(F.when(kept, F.coalesce(parse_count("_c13"), F.lit(0))).cast("bigint")).alias("summed_total"),
     )
     per = per.withColumn("summed_total", F.coalesce("summed_total", F.lit(0).cast("bigint")))
@@ -182,7 +181,7 @@ def late_reports(spark: SparkSession, data_dir: str, grace_days: int = 30) -> Da
         "landed_at", F.col("file_path").alias("source_file_path")
     ).distinct()
     v = with_period(versions)
-    terms = broadcast_if_small(
+    terms = (
         tables.read(spark, data_dir, "academic_terms").select(
             F.col("year").alias("_y"), F.col("term").alias("_t"), "ends_on"
         )
@@ -206,13 +205,13 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     catalog = tables.read(spark, data_dir, "course_catalog")
     depts = tables.read(spark, data_dir, "departments")
-    ref = catalog.join(broadcast_if_small(depts.select("dept_id", "dept_name")), "dept_id", "left").select(
+    ref = catalog.join(depts.select("dept_id", "dept_name"), "dept_id", "left").select(
         F.col("course_id").alias("_cid"), F.col("course_title").alias("_cat_title"),
         F.col("dept_name").alias("_cat_dept")
     )
     pre = silver(spark, data_dir).groupBy("Course_ID", "Course_Title", "Course_Department").agg(
         F.count(F.lit(1)).alias("_n"))
-    j = pre.join(broadcast_if_small(ref), pre["Course_ID"] == F.col("_cid"), "inner")
+    j = pre.join(ref, pre["Course_ID"] == F.col("_cid"), "inner")
     n = F.col("_n")
     return j.groupBy(F.col("_cid").alias("course_id")).agg(
         F.sum(n).alias("rows"),

@@ -11,7 +11,6 @@ from rostra.functions.keys import course_id_key
 from rostra.operators import versions as ver
 from rostra.operators.cleaning import to_bronze
 from rostra.operators.enrich import to_silver
-from rostra.operators.reference import broadcast_if_small
 from rostra.plans.enrollment import BRONZE_SQL, SILVER_SQL, naive_utc
 from rostra.sources import tables
 from rostra.storage import publish
@@ -51,7 +50,7 @@ def deduplicated_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     b = bronze_with_version(sheet).withColumnRenamed("source_file_path", "file_path")
     groups = ver.duplicate_groups(ver.content_fingerprints(b, ver.VERSION))
     kept = groups.where((F.col("file_path") == F.col("first_path")) & (F.col("landed_at") == F.col("_first_landed")))
-    rows = b.join(broadcast_if_small(kept.select(*ver.VERSION), ver.VERSION_BROADCAST_ROWS), ver.VERSION, "left_semi")
+    rows = b.join(kept.select(*ver.VERSION), ver.VERSION, "left_semi")
     silver = to_silver(rows.withColumnRenamed("file_path", "source_file_path"), keep=["source_file_path"])
     out = silver.select("source_file_path", *[c for c in silver.columns if c != "source_file_path"])
     return publish(out, spark, "deduplicated_enrollment")[0]
@@ -69,8 +68,7 @@ def report_version_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = pairs.withColumnRenamed("file_path", "_path")
 
     def side(landed_col: str, prefix: str) -> DataFrame:
-        p = broadcast_if_small(pairs, ver.VERSION_BROADCAST_ROWS)
-        j = sheet.join(p, (sheet["file_path"] == p["_path"]) & (sheet["landed_at"] == p[landed_col]))
+        j = sheet.join(pairs, (sheet["file_path"] == pairs["_path"]) & (sheet["landed_at"] == pairs[landed_col]))
         return j.select(
             F.col("_path").alias("file_path"), "old_landed_at", "new_landed_at", "row_number",
             *[F.col(c).alias(f"{prefix}{i}") for i, c in enumerate(layout.RAW_COLUMNS)],

@@ -49,7 +49,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
     not skipped."""
     from rostra.storage import is_dir
 
-    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)

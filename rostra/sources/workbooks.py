@@ -175,7 +175,7 @@ def landed_workbooks(spark, folder: str, streaming: bool = False, max_files_per_
         .option("recursiveFileLookup", "true")
     )
     if streaming:
-        reader = reader.schema(BINARY_FILE_SCHEMA).option("maxFileAge", "3650d")
+        reader = reader.schema(BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(folder)

@@ -23,9 +23,6 @@ MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
-# No single part of a workbook may inflate beyond this many bytes.
-MAX_PART_BYTES = 1 << 31
-
 _M = "{%s}" % MAIN_NS
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]*)")
 
@@ -74,9 +71,6 @@ class Workbook:
             names = set(self.zip.namelist())
         except (zipfile.BadZipFile, OSError, ValueError, EOFError) as e:
             raise UnreadableWorkbook(f"not a zip archive: {e}") from None
-        for info in self.zip.infolist():
-            if info.file_size > MAX_PART_BYTES:
-                raise UnreadableWorkbook(f"part {info.filename} too large")
         self.names = names
         self.book_part = self._office_document()
         if self.book_part not in names:

@@ -67,6 +67,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def last_sink_batch(spark: SparkSession, path: str) -> int:
+    """Number of the latest micro-batch that a file sink committed to ``path``."""
+    fs, p = _fs_path(spark, f"{path}/_spark_metadata")
+    return max(int(n) for st in fs.listStatus(p) if (n := st.getPath().getName().split(".")[0]).isdigit())
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints of incremental jobs."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -99,4 +105,4 @@ def publish(df, spark: SparkSession, name: str, partition_by: list[str] | None =
         writer.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.parquet(path), path
+    return spark.read.schema(df.schema).parquet(path), path

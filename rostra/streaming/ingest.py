@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostra import layout
 from rostra.operators.cleaning import to_bronze
-from rostra.operators.reference import broadcast_if_small
 from rostra.sources import workbooks as wb
 from rostra.streaming.batches import BatchTable
 
@@ -49,7 +48,7 @@ class BronzeTable:
         full = T.StructType(self.data.schema.fields + [T.StructField("batch_id", T.LongType())])
         return (
             self.spark.readStream.schema(full)
-            .option("maxFileAge", "3650d")
+            .option("maxFileAge", "36500d")
             .parquet(self.data.path)
             .drop("batch_id")
         )
@@ -68,7 +67,7 @@ def accept_first_versions(batch: DataFrame, accepted: DataFrame) -> tuple[DataFr
         F.coalesce("_accepted", "_batch_first").alias("landed_at"),
         F.col("_accepted").isNull().alias("_new"),
     )
-    rows = batch.join(broadcast_if_small(chosen.select(*VERSION), 2_000_000), VERSION, "left_semi")
+    rows = batch.join(chosen.select(*VERSION), VERSION, "left_semi")
     return rows, chosen.where("_new").select(*VERSION)
 
 

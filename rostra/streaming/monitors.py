@@ -19,7 +19,6 @@ from rostra.functions.periods import utc_date
 from rostra.operators import aggregates as agg
 from rostra.operators.cleaning import is_data_row, to_bronze
 from rostra.operators.enrich import to_silver
-from rostra.operators.reference import broadcast_if_small
 from rostra.plans.history import course_records
 from rostra.streaming.batches import BatchTable
 
@@ -131,5 +130,5 @@ def current_versions(table: BatchTable) -> DataFrame:
     """Rows of the latest stored version of each path (merge on read)."""
     rows = table.read().drop("batch_id")
     latest = rows.groupBy("source_file_path").agg(F.max("landed_at").alias("landed_at"))
-    kept = rows.join(broadcast_if_small(latest, 2_000_000), ["source_file_path", "landed_at"], "left_semi")
+    kept = rows.join(latest, ["source_file_path", "landed_at"], "left_semi")
     return kept.drop("landed_at")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from rostra.operators import quality
 from rostra.operators.enrich import silver_projection, to_audit, with_period
 from rostra.plans import enrollment as E
-from rostra.storage import list_dirs, path_exists, write_committed
+from rostra.storage import last_sink_batch, list_dirs, path_exists, write_committed
 from rostra.streaming.ingest import BronzeTable, ingest_bronze
 
 COMMENTS = {
@@ -157,13 +157,15 @@ def run_silver_and_audit(wh: Warehouse, catalog: DataFrame | None = None, terms:
 
 
 def rebuild_gold(wh: Warehouse) -> None:
-    """Recompute and replace the four gold tables from the stored silver table."""
+    """Recompute and replace the four gold tables from the stored silver table.  Their
+    version is the number of silver batches, so without new ones nothing is written."""
     if not path_exists(wh.spark, wh.data_path("silver_enrollment") + "/_spark_metadata"):
         return
     silver = wh.read("silver_enrollment")
+    version = last_sink_batch(wh.spark, wh.data_path("silver_enrollment")) + 1
 
     def replace(name: str, df: DataFrame) -> None:
-        write_committed(df, wh.spark, f"{wh.root}/{name}/v={(wh.gold_version(name) or 0) + 1}")
+        write_committed(df, wh.spark, f"{wh.root}/{name}/v={version}")
 
     replace("top_courses", E.gold_top_courses(silver))
     stored_top = wh.read("top_courses")
@@ -187,6 +189,8 @@ def register_tables(wh: Warehouse) -> None:
         elif name in GOLD:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
+        if name == "bronze_enrollment":
+            spark.catalog.recoverPartitions(table)
         if name in QUALITY:
             spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('quality' = '{QUALITY[name]}')")
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from rostra.operators.reference import broadcast_if_small
 from rostra.plans import checks, enrollment
 
 
@@ -20,18 +19,3 @@ def test_split_keeps_every_row_once(spark, sf001):
 def test_flag_and_drop_agree(spark, sf001):
     flagged = checks.expect_flag(spark, sf001)
     assert flagged.where(F.size("failed_rules") == 0).count() == checks.expect_drop(spark, sf001).count()
-
-
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_broadcast_only_below_the_limit(spark):
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    facts = spark.range(0, 100000).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in _plan(facts.join(broadcast_if_small(big, 5000), "k"))
-        assert "BroadcastHashJoin" not in _plan(facts.join(broadcast_if_small(big, 10), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

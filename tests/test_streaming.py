@@ -20,7 +20,7 @@ def land(spark, landing, rows):
 
 
 def stream(spark, landing, per_trigger=None):
-    r = spark.readStream.schema(SHEET_ROWS_SCHEMA).option("maxFileAge", "3650d")
+    r = spark.readStream.schema(SHEET_ROWS_SCHEMA).option("maxFileAge", "36500d")
     if per_trigger:
         r = r.option("maxFilesPerTrigger", per_trigger)
     return r.parquet(landing)
@@ -37,14 +37,16 @@ def test_drops_reruns_corrections_and_restarts(spark):
     c = counts(wh)
     assert (c["bronze_enrollment"], c["silver_enrollment"], c["silver_audit"]) == (3, 3, 2)
 
+    versions = [wh.gold_version(name) for name in P.GOLD]
     P.refresh(spark, stream(spark, landing), root)
-    assert counts(wh) == c
+    assert counts(wh) == c and [wh.gold_version(name) for name in P.GOLD] == versions
 
     land(spark, landing, golden_rows(OTHERS))
     wh = P.refresh(spark, stream(spark, landing), root)
     c = counts(wh)
     assert (c["bronze_enrollment"], c["silver_enrollment"], c["silver_audit"]) == (10, 10, 4)
     assert dict(tuple(r) for r in wh.read("total_by_year").collect()) == {2014: 239, 2026: 141}
+    assert {name: spark.table(f"{wh.database}.{name}").count() for name in c} == c
 
     # A corrected version overwriting a path already read is not read again.
     later = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
