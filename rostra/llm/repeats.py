@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from rostra.llm.columns import add_from_text
 from rostra.llm.words import Words, slices
 from rostra.sources.tables import read
+from rostra.storage import publish
 
 LAST = np.uint64(1 << 63)
 RESOLVE_BYTES = 8 << 20
@@ -169,10 +170,10 @@ def add_kept(docs: DataFrame, *, key: str = "doc_id", text: str = "text", into:
             yield resolved()
 
     buckets = texts.select("text").mapInArrow(pack, "minimiser long, packed binary, n long").repartition("minimiser").sortWithinPartitions("minimiser")
-    repeated = buckets.mapInArrow(count, "key binary, windows array<int>")
-    found = (texts.mapInArrow(places, f"id {id_type}, version int, key binary, at int").join(repeated, "key")
+    repeated, _ = publish(buckets.mapInArrow(count, "key binary, windows array<int>"), docs.sparkSession, "repeated-windows")
+    found, _ = publish(texts.mapInArrow(places, f"id {id_type}, version int, key binary, at int").join(repeated, "key")
              .groupBy(F.col("id").alias("repeat_id"), F.col("version").alias("repeat_version"))
-             .agg(F.flatten(F.collect_list(F.transform("windows", lambda k: k + F.col("at")))).alias("repeat_windows")))
+             .agg(F.flatten(F.collect_list(F.transform("windows", lambda k: k + F.col("at")))).alias("repeat_windows")), docs.sparkSession, "repeats")
 
     def make():
         def values(texts: pa.Array, windows: pa.Array) -> pa.Array:
