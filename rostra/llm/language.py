@@ -140,8 +140,9 @@ def train_on(labelled: DataFrame, *, text: str = "text", language: str = "lang",
     known = rows.groupBy("language").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) + 1
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - width, F.lit(1))) + 1
-    sample = (rows.join(known, "language").orderBy(draw * F.col("n"), "language", F.xxhash64("text", F.lit(2))).limit(excerpts)
-              .select("language", F.substring("text", place, F.lit(width)).alias("text")).collect())
+    # Only excerpts are joined and sorted, never whole texts.
+    cut = rows.select("language", draw.alias("draw"), F.xxhash64("text", F.lit(2)).alias("tie"), F.substring("text", place, F.lit(width)).alias("text"))
+    sample = cut.join(known, "language").orderBy(F.col("draw") * F.col("n"), "language", "tie").limit(excerpts).select("language", "text").collect()
     if not sample:
         return None
     languages = sorted({r.language for r in sample})
