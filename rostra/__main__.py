@@ -1,17 +1,15 @@
 """Command line for the production jobs.
 
     python -m rostra refresh   <data_dir> <warehouse>
-    python -m rostra workbooks <landing_folder> <table_dir>
-    python -m rostra compact   <warehouse>
+    python -m rostra workbooks <landing_folder> <warehouse>
 
 On a cluster: ``spark-submit --py-files rostra.zip rostra/__main__.py refresh ...``
 (the executor-side decoder and normaliser are shipped with the tasks either way).
 
 ``refresh`` streams newly landed sheet rows of ``<data_dir>`` through bronze,
 silver and audit into ``<warehouse>``, rebuilds the gold tables and prints the
-stored row counts; ``workbooks`` ingests newly landed ``.xlsx`` files into a
-bronze table with a quarantine of unreadable files; ``compact`` snapshots the
-per-batch bronze folders.  Every run is incremental and restartable.
+stored row counts; ``workbooks`` does the same from newly landed ``.xlsx`` files and
+lists the unreadable ones.  Every run is incremental and restartable.
 """
 
 from __future__ import annotations
@@ -36,11 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     r = sub.add_parser("refresh", help="land new report rows and rebuild gold")
     r.add_argument("data_dir")
     r.add_argument("warehouse")
-    w = sub.add_parser("workbooks", help="ingest newly landed workbook files")
+    w = sub.add_parser("workbooks", help="the same from newly landed workbook files")
     w.add_argument("landing")
-    w.add_argument("table_dir")
-    c = sub.add_parser("compact", help="snapshot per-batch bronze folders")
-    c.add_argument("warehouse")
+    w.add_argument("warehouse")
     args = parser.parse_args(argv)
 
     spark = session()
@@ -51,13 +47,10 @@ def main(argv: list[str] | None = None) -> None:
         pipeline.stored_row_counts(wh).show(truncate=False)
     elif args.command == "workbooks":
         from rostra.sources import workbooks
-        from rostra.streaming.ingest import WorkbookBronzeTable, ingest_workbooks
 
-        table = WorkbookBronzeTable(spark, args.table_dir)
-        ingest_workbooks(workbooks.landed_workbooks(spark, args.landing, streaming=True), table).awaitTermination()
-        print(f"bronze rows: {table.data.read().count()}, quarantined files: {table.quarantine.read().count()}")
-    elif args.command == "compact":
-        pipeline.compact(pipeline.Warehouse(spark, args.warehouse))
+        wh = pipeline.refresh_workbooks(spark, workbooks.landed_workbooks(spark, args.landing, streaming=True), args.warehouse)
+        pipeline.stored_row_counts(wh).show(truncate=False)
+        pipeline.unreadable_workbooks(wh).show(truncate=False)
 
 
 if __name__ == "__main__":

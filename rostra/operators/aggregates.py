@@ -50,15 +50,3 @@ def top_groups_within(df: DataFrame, partition: list[str], keys: list[str], meas
     grouped = df.groupBy(*partition, *keys).agg(total(measure, alias))
     w = Window.partitionBy(*partition).orderBy(*ranking_order(alias, keys))
     return grouped.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-
-
-def semi_join_small(facts: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep fact rows whose key is in ``small`` (NULL-safe).  ``small`` must be
-    bounded by construction, such as the output of :func:`top_groups`; it is
-    broadcast so the fact side is never shuffled for this join."""
-    b = F.broadcast(small)
-    cond = None
-    for k in keys:
-        c = facts[k].eqNullSafe(b[k])
-        cond = c if cond is None else cond & c
-    return facts.join(b, cond, "left_semi")

@@ -48,14 +48,6 @@ def rejection_reason(c0: Column | None = None, c1: Column | None = None) -> Colu
     return expr.otherwise(F.lit(None).cast("int"))
 
 
-def name_columns(df: DataFrame, path_col: str = "file_path") -> DataFrame:
-    """Positional rename of ``_c0.._c13`` and lineage column ``source_file_path``."""
-    return df.select(
-        *[F.col(raw).alias(name) for raw, name in zip(layout.RAW_COLUMNS, layout.DATA_COLUMNS)],
-        F.col(path_col).alias("source_file_path"),
-    )
-
-
 def to_bronze(sheet: DataFrame, path_col: str = "file_path", keep: list[str] | None = None) -> DataFrame:
     """Data rows of a raw sheet with business column names and their file path.
 

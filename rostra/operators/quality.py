@@ -23,16 +23,6 @@ def all_of(conds: list[Column]) -> Column:
     return out
 
 
-def in_range(col: Column | str, lo=None, hi=None) -> Column:
-    """True when a value lies within the inclusive bounds given."""
-    c = F.col(col) if isinstance(col, str) else col
-    if lo is not None and hi is not None:
-        return c.between(lo, hi)
-    if lo is not None:
-        return c >= lo
-    return c <= hi
-
-
 def with_reference_flags(df: DataFrame, catalog: DataFrame, terms: DataFrame) -> DataFrame:
     """Add ``_known_course`` (exact Course_ID in the catalog) and ``_known_period``
     (the extracted year and term name an academic term).  Both reference tables
@@ -78,19 +68,6 @@ def failed_rules(rules: dict[str, Column]) -> Column:
     )
 
 
-def expect(df: DataFrame, rules: dict[str, Column], action: str = "flag") -> DataFrame:
-    """Apply rules: ``flag`` adds ``failed_rules`` and keeps every row; ``drop``
-    keeps only rows passing every rule; ``quarantine`` keeps only failing rows."""
-    flagged = df.withColumn("failed_rules", failed_rules(rules))
-    if action == "flag":
-        return flagged
-    if action == "drop":
-        return flagged.where(F.size("failed_rules") == 0).drop("failed_rules")
-    if action == "quarantine":
-        return flagged.where(F.size("failed_rules") > 0)
-    raise ValueError(f"unknown action {action!r}")
-
-
 def rule_metrics(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Passed and failed row counts per rule, in one aggregation pass."""
     names = sorted(rules)

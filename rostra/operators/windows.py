@@ -15,9 +15,11 @@ def running_total(df: DataFrame, order: str, measure: str, alias: str,
 
 def dense_rank_within(df: DataFrame, partition: list[str], measure: str, alias: str = "dense_rank") -> DataFrame:
     """Dense rank by ``measure`` descending within each partition; equal values
-    share a rank and ranks have no gaps."""
+    share a rank and ranks have no gaps.  Only the distinct values are ranked, then
+    joined back, so a partition's rows are never gathered; keys must not be NULL."""
     w = Window.partitionBy(*partition).orderBy(F.col(measure).desc())
-    return df.withColumn(alias, F.dense_rank().over(w))
+    ranks = df.select(*partition, measure).distinct().withColumn(alias, F.row_number().over(w))
+    return df.join(ranks, [*partition, measure]).select(*df.columns, alias)
 
 
 def trailing_mean(df: DataFrame, partition: list[str], order: str, measure: str, span: int,

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from rostra import layout
 from rostra.functions.counts import is_malformed, parse_count
+from rostra.functions.keys import campus_of
 from rostra.functions.periods import utc_date
 from rostra.operators import quality
 from rostra.operators.cleaning import is_data_row, rejection_reason
-from rostra.operators.enrich import silver_projection, violation, with_period
+from rostra.operators.enrich import silver_projection, to_silver, violation, with_period
 from rostra.plans.enrollment import BRONZE_SQL, PERIOD_SQL, SILVER_SQL, bronze, naive_utc
 from rostra.sources import tables
 from rostra.storage import publish
 
 VERSION = ["file_path", "landed_at"]
+TERMS = ["Spring", "Fall"]
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +117,53 @@ def malformed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_cells(spark, data_dir).where(is_malformed("cell"))
 
 
+class MalformedCounts(ValueError):
+    """Raised instead of publishing rows with count cells that are no usable integer."""
+
+    def __init__(self, rows: int, cells: int):
+        super().__init__(f"{cells} malformed count cells in {rows} rows")
+        self.rows, self.cells = rows, cells
+
+
+def publish_strict(bronze_rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, int]:
+    """Store the rows as silver in a new table if every count cell is usable, else raise
+    :class:`MalformedCounts`.  Returns the table and its row count.  Tables published
+    before are never touched."""
+    bad = sum((is_malformed(c).cast("long") for c in layout.COUNT_COLUMNS), F.lit(0))
+    rows, cells = bronze_rows.agg(F.count("*"), F.coalesce(F.sum(bad), F.lit(0))).first()
+    if cells:
+        raise MalformedCounts(rows, cells)
+    stored, _ = publish(to_silver(bronze_rows, strict=True), spark, "strict_silver")
+    return stored, stored.count()
+
+
+def strict_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of publishing silver behind the gate of :func:`publish_strict`."""
+    try:
+        _, rows = publish_strict(bronze(spark, data_dir), spark)
+        outcome = (True, rows, 0, rows)
+    except MalformedCounts as e:
+        outcome = (False, e.rows, e.cells, 0)
+    return spark.createDataFrame([outcome], "passed boolean, checked_rows bigint, malformed_cells bigint, published_rows bigint")
+
+
+def report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms from 2014 to 2026 for which a campus has landed no usable report, from the
+    first it reported to the last that any campus did; ``undated`` counts its files
+    without a period, which may hold the missing term."""
+    files = with_period(bronze(spark, data_dir).select("source_file_path").distinct()).withColumn("campus", campus_of("source_file_path"))
+    year, term = F.col("year_extracted"), F.col("term_extracted")
+    known = F.coalesce(year.isNotNull() & term.isin(TERMS), F.lit(False))
+    slot = F.when(known & year.between(layout.FIRST_YEAR, layout.LAST_YEAR), (year - layout.FIRST_YEAR) * 2 + (term == TERMS[1]).cast("int"))
+    campuses = files.where("campus is not null").groupBy("campus").agg(F.collect_set(slot).alias("seen"), F.count_if(~known).alias("undated"))
+    last = campuses.agg(F.max(F.array_max("seen"))).scalar()
+    return (campuses.where(F.size("seen") > 0)
+            .select("campus", "undated", "seen", F.explode(F.sequence(F.array_min("seen"), last)).alias("slot"))
+            .where(~F.array_contains("seen", F.col("slot")))
+            .select("campus", (F.lit(layout.FIRST_YEAR) + F.floor(F.col("slot") / 2)).cast("int").alias("year"),
+                    F.when(F.col("slot") % 2 == 0, TERMS[0]).otherwise(TERMS[1]).alias("term"), "undated"))
+
+
 def reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose course or reporting period the registrar does not know."""
     df = checked_bronze(spark, data_dir).where(~F.col("_known_course") | ~F.col("_known_period"))
@@ -356,6 +405,20 @@ MALFORMED_COUNTS_SQL = f"""
 SELECT source_file_path, Course_ID, Course_Section_Code, column_name, cell
 FROM {_CELLS_SQL} u WHERE cell IS NOT NULL AND {_count_sql('cell')} IS NULL"""
 
+STRICT_SILVER_SQL = f"""
+SELECT bad = 0 AS passed, n AS checked_rows, bad AS malformed_cells, CASE WHEN bad = 0 THEN n ELSE 0 END AS published_rows
+FROM (SELECT (SELECT count(*) FROM ({BRONZE_SQL}) b) AS n, (SELECT count(*) FROM ({MALFORMED_COUNTS_SQL}) m) AS bad) x"""
+
+REPORT_GAPS_SQL = f"""
+WITH f AS (SELECT DISTINCT source_file_path, split_part(source_file_path, '/', -3) AS campus, year_extracted AS year, term_extracted AS term
+           FROM ({PERIOD_SQL}) p WHERE source_file_path LIKE '%/%/%'),
+t AS (SELECT y.year, s.term, y.year * 2 + s.k AS slot FROM range(2014, 2027) y(year), (VALUES ('Spring', 0), ('Fall', 1)) s(term, k)),
+r AS (SELECT DISTINCT campus, slot FROM f JOIN t USING (year, term)),
+c AS (SELECT campus, min(slot) AS first, (SELECT max(slot) FROM r) AS last FROM r GROUP BY 1),
+u AS (SELECT campus, count(*) FILTER (WHERE year IS NULL OR term = 'Unknown' OR term IS NULL) AS undated FROM f GROUP BY 1)
+SELECT campus, CAST(t.year AS INT) AS year, t.term, undated FROM c JOIN u USING (campus) JOIN t ON t.slot BETWEEN first AND last
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.campus = c.campus AND r.slot = t.slot)"""
+
 REFERENCE_CHECK_SQL = f"""
 SELECT source_file_path, Course_ID, coalesce(year_extracted, 0) AS year, term_extracted AS term,
        NOT known_course AS unknown_course, NOT known_period AS unknown_period

@@ -71,24 +71,20 @@ BREAKDOWN_MEASURES = {
 }
 
 
-def gold_top_courses_by_term(silver_df: DataFrame, top: DataFrame | None = None, k: int = 5,
-                             first_year: int = layout.FIRST_YEAR,
+def gold_top_courses_by_term(silver_df: DataFrame, k: int = 5, first_year: int = layout.FIRST_YEAR,
                              last_year: int = layout.LAST_YEAR) -> DataFrame:
     """Eight-count breakdown by year and term of the top courses.
 
-    The facts are aggregated by course, year and term; the ranking sums that
-    aggregate again (one row per course, year and term instead of one per
-    section) and the breakdown keeps its rows for the top courses through a
-    broadcast semi join of the five keys.  ``top`` may be the stored top-course
-    table, so both reports agree on the five."""
+    The facts are read once: summed by course, year and term, then gathered into one
+    row a course, which holds a few terms for each year of the window.  The top courses are
+    taken from those rows and opened again."""
     w = agg.in_years(silver_df, first_year, last_year)
     per_term = agg.totals_by(w, layout.COURSE_KEY + ["year", "term"], BREAKDOWN_MEASURES)
-    if top is None:
-        top = agg.top_groups(per_term, layout.COURSE_KEY, "Total_enrollments", k, "total_enrollments")
-    out = agg.semi_join_small(per_term, top.select(*layout.COURSE_KEY), layout.COURSE_KEY)
-    return out.orderBy(
-        F.col("Total_enrollments").desc(), "year", "term", *layout.COURSE_KEY
-    )
+    breakdown = F.collect_list(F.struct("year", "term", *BREAKDOWN_MEASURES)).alias("terms")
+    courses = per_term.groupBy(*layout.COURSE_KEY).agg(F.sum("Total_enrollments").alias("all_terms"), breakdown)
+    top = courses.orderBy(*agg.ranking_order("all_terms", layout.COURSE_KEY)).limit(k)
+    out = top.select(*layout.COURSE_KEY, F.inline("terms"))
+    return out.orderBy(F.col("Total_enrollments").desc(), "year", "term", *layout.COURSE_KEY)
 
 
 def ugrad_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

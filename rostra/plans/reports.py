@@ -125,8 +125,8 @@ def department_share(spark: SparkSession, data_dir: str) -> DataFrame:
         "Course_Department", "year", "course_id").agg(agg.total("Total", "_total"))
     named = with_department(pre, tables.read(spark, data_dir, "departments"))
     per = named.groupBy("department", "year", "course_id").agg(F.sum("_total").alias("total"))
-    dept_total = F.sum("total").over(Window.partitionBy("department", "year"))
-    return per.withColumn("share", win.ratio(F.col("total"), dept_total))
+    sums = per.groupBy("department", "year").agg(F.sum("total").alias("_department"))
+    return per.join(sums, ["department", "year"]).withColumn("share", win.ratio(F.col("total"), F.col("_department"))).drop("_department")
 
 
 def running_total_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,6 @@ streaming) see a batch whole or not at all.  A micro-batch replayed after a
 failure finds its folder and writes nothing, so every batch lands exactly once
 however often the stream restarts.  Readers see the folders as one table with a
 ``batch_id`` column.
-
-Batch folders accumulate; :meth:`BatchTable.compact` writes everything up to a
-batch into one snapshot beside the table (never inside it, so streams reading
-the batch folders see no new files), and reads then combine the latest snapshot
-with the batches after it.  The batch folders themselves are left in place.
 """
 
 from __future__ import annotations
@@ -19,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rostra.storage import list_dirs, path_exists, write_committed
+from rostra.storage import path_exists, write_committed
 
 
 class BatchTable:
@@ -45,43 +40,15 @@ class BatchTable:
     def full_schema(self) -> T.StructType:
         return T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
 
-    @property
-    def snapshot_root(self) -> str:
-        return f"{self.path}__snapshots"
-
-    def latest_snapshot(self) -> int | None:
-        """Highest batch id covered by a committed snapshot."""
-        done = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.snapshot_root)
-                if d.startswith("upto=")]
-        return max(done) if done else None
-
-    def _batches(self) -> DataFrame:
+    def read(self) -> DataFrame:
+        """All committed rows, with the ``batch_id`` that wrote them."""
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.full_schema)
         return self.spark.read.schema(self.full_schema).parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """All committed rows, with the ``batch_id`` that wrote them."""
-        upto = self.latest_snapshot()
-        if upto is None:
-            return self._batches()
-        snap = self.spark.read.schema(self.full_schema).parquet(f"{self.snapshot_root}/upto={upto}")
-        return snap.unionByName(self._batches().where(F.col("batch_id") > upto))
-
-    def compact(self, keys: list[str] | None = None) -> int | None:
-        """Write the rows of every committed batch so far (with ``keys``: only the
-        current row per key) into one snapshot; returns the batch id covered."""
-        ids = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path)
-               if d.startswith("batch_id=")]
-        if not ids:
-            return None
-        upto = max(ids)
-        rows = self.read().where(F.col("batch_id") <= upto)
-        if keys:
-            w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-            rows = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        write_committed(rows, self.spark, f"{self.snapshot_root}/upto={upto}")
-        return upto
+    def stream(self) -> DataFrame:
+        """New rows as a stream, for the streams that consume this table."""
+        return self.spark.readStream.schema(self.full_schema).option("maxFileAge", "36500d").parquet(self.path).drop("batch_id")
 
     def latest_by(self, keys: list[str]) -> DataFrame:
         """Per key, the row of the greatest batch: the current value of a table

@@ -1,12 +1,11 @@
 """Incremental bronze: append newly landed report rows, reading each file path
 once.
 
-A file version is ``(file_path, landed_at)``.  The first version of a path that
-the stream sees is the one that counts; a later version landing under the same
-path (a correction overwritten in place) is never read again.  The versions
-already accepted are kept in a small side table, so the rule holds across
-micro-batches and restarts and a version whose rows span several micro-batches is
-still read whole.
+A file version is ``(file_path, landed_at)``.  The earliest version of a path counts;
+later ones (corrections overwritten in place) are never read.  Files do not arrive in
+landing order, so a first stream lists the versions of everything that has landed, and
+the stream that reads the rows picks from that list.  A path keeps the version picked
+for it, across micro-batches and restarts.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rostra import layout
 from rostra.operators.cleaning import to_bronze
 from rostra.sources import workbooks as wb
+from rostra.sources.tables import SHEET_ROWS_SCHEMA
 from rostra.streaming.batches import BatchTable
 
 BRONZE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in layout.BRONZE_COLUMNS])
@@ -30,45 +30,34 @@ VERSION = ["file_path", "landed_at"]
 
 
 class BronzeTable:
-    """A bronze table folder: ``data`` (per-batch Parquet), ``_versions`` and
-    ``_checkpoint``."""
+    """A bronze table folder: ``data`` (per-batch Parquet), ``_landed`` (the versions
+    seen), ``_versions`` (the one read for each path) and their checkpoints."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType = BRONZE_SCHEMA):
-        self.spark = spark
         self.root = root.rstrip("/")
         self.data = BatchTable(spark, f"{self.root}/data", schema)
+        self.landed = BatchTable(spark, f"{self.root}/_landed", VERSIONS_SCHEMA)
         self.versions = BatchTable(spark, f"{self.root}/_versions", VERSIONS_SCHEMA)
-        self.checkpoint = f"{self.root}/_checkpoint"
 
     def read(self) -> DataFrame:
         return self.data.read().drop("batch_id")
 
     def stream(self) -> DataFrame:
-        """New bronze rows as a stream, for the streams that consume bronze."""
-        full = T.StructType(self.data.schema.fields + [T.StructField("batch_id", T.LongType())])
-        return (
-            self.spark.readStream.schema(full)
-            .option("maxFileAge", "36500d")
-            .parquet(self.data.path)
-            .drop("batch_id")
-        )
-
-
-def accept_first_versions(batch: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``batch`` belonging to the first version of their path, and the
-    versions newly accepted by this batch.
-
-    ``accepted`` holds the versions taken by earlier batches.  Only the per-path
-    version table is joined; the rows meet it in a semi join against a small side."""
-    firsts = batch.groupBy("file_path").agg(F.min("landed_at").alias("_batch_first"))
-    prior = accepted.select("file_path", F.col("landed_at").alias("_accepted"))
-    chosen = firsts.join(prior, "file_path", "left").select(
-        "file_path",
-        F.coalesce("_accepted", "_batch_first").alias("landed_at"),
-        F.col("_accepted").isNull().alias("_new"),
-    )
-    rows = batch.join(chosen.select(*VERSION), VERSION, "left_semi")
-    return rows, chosen.where("_new").select(*VERSION)
+        return self.data.stream()
+
+
+def first_versions(batch: DataFrame, landed: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The version to read of each path of ``batch`` that is not in ``accepted``: the
+    earliest in ``landed`` or, for files that arrived since, in the batch itself."""
+    new = batch.groupBy("file_path").agg(F.min("landed_at").alias("landed_at")).join(accepted, "file_path", "left_anti")
+    before = landed.select(*VERSION).join(new, "file_path", "left_semi")
+    return new.union(before).groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
+
+
+def each_batch(stream: DataFrame, checkpoint: str, write) -> StreamingQuery:
+    """Hand what is available to ``write(batch, batch_id)``, then stop."""
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def spread(batch: DataFrame) -> DataFrame:
@@ -82,29 +71,22 @@ def spread(batch: DataFrame) -> DataFrame:
 
 
 def ingest_bronze(sheet_stream: DataFrame, table: BronzeTable) -> StreamingQuery:
-    """Start the bronze stream (``availableNow``): first versions only, furniture
+    """Start the bronze stream (``availableNow``): earliest versions only, furniture
     stripped, columns named, appended exactly once per micro-batch."""
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.versions.committed(batch_id):
+    def list_versions(batch: DataFrame, batch_id: int) -> None:
+        table.landed.write(batch.groupBy("file_path").agg(F.min("landed_at").alias("landed_at")), batch_id)
+
+    def append_rows(batch: DataFrame, batch_id: int) -> None:
+        if table.data.committed(batch_id):
             return
-        batch = spread(batch).persist()
-        try:
-            rows, new_versions = accept_first_versions(batch, table.versions.read())
-            new_versions = new_versions.persist()
-            new_versions.count()
-            table.data.write(to_bronze(rows), batch_id)
-            table.versions.write(new_versions, batch_id)
-            new_versions.unpersist()
-        finally:
-            batch.unpersist()
+        # A replay finds the versions stored and reads the same rows again.
+        table.versions.write(first_versions(batch, table.landed.read(), table.versions.read()), batch_id)
+        rows = spread(batch).join(table.versions.read().select(*VERSION), VERSION, "left_semi")
+        table.data.write(to_bronze(rows), batch_id)
 
-    return (
-        sheet_stream.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", table.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    each_batch(sheet_stream.select(*VERSION), f"{table.root}/_landed_checkpoint", list_versions).awaitTermination()
+    return each_batch(sheet_stream, f"{table.root}/_checkpoint", append_rows)
 
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -118,29 +100,39 @@ class WorkbookBronzeTable:
     """Bronze decoded from workbook files: ``data`` and ``quarantine`` (unreadable
     files by path, with the reason), both committed per micro-batch."""
 
+    schema = BRONZE_SCHEMA
+
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self.data = BatchTable(spark, f"{self.root}/data", BRONZE_SCHEMA)
+        self.data = BatchTable(spark, f"{self.root}/data", self.schema)
         self.quarantine = BatchTable(spark, f"{self.root}/quarantine", QUARANTINE_SCHEMA)
-        self.checkpoint = f"{self.root}/_checkpoint"
+
+    def rows(self, grid: DataFrame) -> DataFrame:
+        return to_bronze(grid, path_col="path")
+
+
+class WorkbookSheetTable(WorkbookBronzeTable):
+    """Like :class:`WorkbookBronzeTable`, with every sheet row as it was read, for
+    :func:`ingest_bronze` to go on from."""
+
+    schema = SHEET_ROWS_SCHEMA
+
+    def rows(self, grid: DataFrame) -> DataFrame:
+        return grid.withColumnsRenamed({"path": "file_path", "modification_time": "landed_at"})
 
 
 def ingest_workbooks(files_stream: DataFrame, table: WorkbookBronzeTable) -> StreamingQuery:
     """Start the workbook stream (``availableNow``): decode each newly landed file
-    version on executors, append its bronze rows, and quarantine unreadable files."""
+    version on executors, append its rows, and quarantine unreadable files."""
+
     def per_batch(files: DataFrame, batch_id: int) -> None:
         if table.quarantine.committed(batch_id):
             return
         decoded = wb.decode(files).persist()
         try:
-            table.data.write(to_bronze(wb.grid_rows(decoded), path_col="path"), batch_id)
+            table.data.write(table.rows(wb.grid_rows(decoded)), batch_id)
             table.quarantine.write(wb.unreadable(decoded), batch_id)
         finally:
             decoded.unpersist()
 
-    return (
-        files_stream.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", table.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return each_batch(files_stream, f"{table.root}/_checkpoint", per_batch)

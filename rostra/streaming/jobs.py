@@ -53,8 +53,14 @@ def enrollment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.stored_row_counts(refresh_from(spark, data_dir, new_run_dir(spark, "enrollment_refresh")))
 
 
+def workbook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow from workbook files; rows and students stored per dataset."""
+    files = tables.stream_table(spark, data_dir, "report_workbooks", WORKBOOK_FILES_SCHEMA)
+    return P.stored_totals(P.refresh_workbooks(spark, files, new_run_dir(spark, "workbook_refresh")))
+
+
 def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality-rule metrics as the silver stream published them during a refresh."""
+    """Quality-rule metrics as a refresh publishes them with each micro-batch."""
     return P.expectation_metrics(refresh_from(spark, data_dir, new_run_dir(spark, "stream_expectation_metrics")))
 
 
@@ -91,9 +97,9 @@ def workbook_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze where each corrected report replaces its earlier version."""
-    q, table = monitors.versioned_bronze_stream(sheet_stream(spark, data_dir), new_run_dir(spark, "latest_report_versions"))
-    q.awaitTermination()
-    return monitors.current_versions(table)
+    table = monitors.VersionedBronze(spark, new_run_dir(spark, "latest_report_versions"))
+    monitors.versioned_bronze_stream(sheet_stream(spark, data_dir), table).awaitTermination()
+    return table.read()
 
 
 def course_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from rostra.operators.cleaning import is_data_row, to_bronze
 from rostra.operators.enrich import to_silver
 from rostra.plans.history import course_records
 from rostra.streaming.batches import BatchTable
+from rostra.streaming.ingest import VERSIONS_SCHEMA, each_batch
 
 
 def keyed_updates(df: DataFrame, table: BatchTable, checkpoint: str) -> StreamingQuery:
@@ -108,27 +109,25 @@ VERSIONED_BRONZE_SCHEMA = T.StructType(
 )
 
 
-def versioned_bronze_stream(sheet_stream: DataFrame, root: str) -> tuple[StreamingQuery, BatchTable]:
-    """Bronze rows of every version, tagged with ``landed_at``; the current table
-    keeps, per path, only the latest version (a correction replaces its rows)."""
-    spark: SparkSession = sheet_stream.sparkSession
-    table = BatchTable(spark, f"{root}/data", VERSIONED_BRONZE_SCHEMA)
+class VersionedBronze:
+    """Bronze rows of every version in ``data``, tagged with ``landed_at``, and all
+    versions, those without data rows too, in ``versions``."""
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(to_bronze(batch, keep=["landed_at"]), batch_id)
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root.rstrip("/")
+        self.data = BatchTable(spark, f"{self.root}/data", VERSIONED_BRONZE_SCHEMA)
+        self.versions = BatchTable(spark, f"{self.root}/versions", VERSIONS_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """Rows of the latest version of each path: a correction replaces all earlier
+        rows, even if it has none itself."""
+        latest = self.versions.read().groupBy(F.col("file_path").alias("source_file_path")).agg(F.max("landed_at").alias("landed_at"))
+        return self.data.read().drop("batch_id").join(latest, ["source_file_path", "landed_at"], "left_semi").drop("landed_at")
 
-    q = (
-        sheet_stream.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return q, table
 
+def versioned_bronze_stream(sheet_stream: DataFrame, table: VersionedBronze) -> StreamingQuery:
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        table.data.write(to_bronze(batch, keep=["landed_at"]), batch_id)
+        table.versions.write(batch.groupBy("file_path").agg(F.max("landed_at").alias("landed_at")), batch_id)
 
-def current_versions(table: BatchTable) -> DataFrame:
-    """Rows of the latest stored version of each path (merge on read)."""
-    rows = table.read().drop("batch_id")
-    latest = rows.groupBy("source_file_path").agg(F.max("landed_at").alias("landed_at"))
-    kept = rows.join(latest, ["source_file_path", "landed_at"], "left_semi")
-    return kept.drop("landed_at")
+    return each_batch(sheet_stream, f"{table.root}/_checkpoint", per_batch)

@@ -3,10 +3,10 @@ gold, incrementally and restartably.
 
 Order of work on every run:
 
-1. the bronze stream appends the first version of every newly landed path;
-2. two independent streams read the new bronze rows: one appends silver, the
-   other appends the audit copy of incomplete rows; each has its own checkpoint
-   and Spark's file sink commits its files exactly once;
+1. the bronze stream appends the earliest version of every newly landed path;
+2. independent streams read the new bronze rows: one appends silver, one the audit
+   copy of incomplete rows, and one counts the rows that pass each quality rule;
+   each has its own checkpoint and commits every micro-batch exactly once;
 3. after both have committed, the four gold tables are recomputed in full from
    the stored silver table; each run writes a new version folder (``v=<n>``),
    committed by a rename, and the catalog entry is pointed at it, so readers
@@ -23,16 +23,18 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql import functions as F
-
+from rostra import layout
+from rostra.operators import aggregates as agg
 from rostra.operators import quality
-from rostra.operators.enrich import silver_projection, to_audit, with_period
+from rostra.operators.enrich import to_audit, to_silver, with_period
 from rostra.plans import enrollment as E
 from rostra.storage import last_sink_batch, list_dirs, path_exists, write_committed
-from rostra.streaming.ingest import BronzeTable, ingest_bronze
+from rostra.streaming.batches import BatchTable
+from rostra.streaming.ingest import BronzeTable, WorkbookSheetTable, each_batch, ingest_bronze, ingest_workbooks
 
 COMMENTS = {
     "bronze_enrollment": "Bronze layer: data rows of every landed enrollment report, columns named by position, with the source file path",
@@ -48,6 +50,13 @@ DATASETS = list(COMMENTS)
 GOLD = ["ugrad_by_year", "total_by_year", "top_courses", "top_courses_by_term"]
 
 
+METRICS_SCHEMA = T.StructType([
+    T.StructField("rule", T.StringType()),
+    T.StructField("passed", T.LongType()),
+    T.StructField("failed", T.LongType()),
+])
+
+
 class Warehouse:
     """Folder layout of one deployment: ``<root>/<dataset>/...``."""
 
@@ -56,6 +65,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database or "enrollment_" + hashlib.sha1(self.root.encode()).hexdigest()[:10]
         self.bronze = BronzeTable(spark, f"{self.root}/bronze_enrollment")
+        self.metrics = BatchTable(spark, f"{self.root}/expectation_metrics/data", METRICS_SCHEMA)
 
     def stream_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -94,84 +104,55 @@ def run_bronze(wh: Warehouse, sheet_stream: DataFrame) -> None:
     ingest_bronze(sheet_stream, wh.bronze).awaitTermination()
 
 
-METRICS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("rule", T.StringType()),
-    T.StructField("passed", T.LongType()),
-    T.StructField("failed", T.LongType()),
-])
-
-
-def observed_silver(bronze_stream: DataFrame, catalog: DataFrame | None, terms: DataFrame | None) -> DataFrame:
-    """The silver stream, observing passed and failed rows per quality rule in
-    every micro-batch.  Reference rules are observed when the registrar's tables
-    are given (a stream-static join against their broadcast copies)."""
-    df = with_period(bronze_stream)
+def metrics_stream(wh: Warehouse, catalog: DataFrame | None, terms: DataFrame | None) -> StreamingQuery:
+    """Count passed and failed rows per quality rule in every micro-batch of new bronze
+    rows, and store the counts under its number, so that a stop loses or repeats none.
+    Reference rules are judged if the registrar's tables are given."""
     rules = quality.enrollment_rules()
-    if catalog is not None and terms is not None:
-        df = quality.with_reference_flags(df, catalog, terms)
-    else:
+    known = catalog is not None and terms is not None
+    if not known:
         rules = {k: v for k, v in rules.items() if not k.startswith("known_")}
-    metrics = []
-    for name in sorted(rules):
-        ok = F.coalesce(rules[name], F.lit(False))
-        metrics += [F.count_if(ok).alias(f"passed:{name}"), F.count_if(~ok).alias(f"failed:{name}")]
-    return df.observe("quality", *metrics).select(*silver_projection())
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = with_period(batch)
+        wh.metrics.write(quality.rule_metrics(quality.with_reference_flags(rows, catalog, terms) if known else rows, rules), batch_id)
 
-def publish_metrics(wh: Warehouse, query: StreamingQuery) -> None:
-    """Append the rule metrics each micro-batch of ``query`` observed; a batch
-    replayed after a failure reports again under the same ``batch_id``, and
-    readers keep one row per batch and rule."""
-    rows = []
-    for progress in query.recentProgress:
-        observed = (progress.observedMetrics or {}).get("quality")
-        if observed is None:
-            continue
-        values = observed.asDict()
-        for key in values:
-            if key.startswith("passed:"):
-                rule = key.split(":", 1)[1]
-                rows.append((progress.batchId, rule, values[key], values[f"failed:{rule}"]))
-    if rows:
-        wh.spark.createDataFrame(rows, METRICS_SCHEMA).write.mode("append").parquet(wh.stream_dir("expectation_metrics"))
+    return each_batch(wh.bronze.stream(), wh.stream_dir("expectation_metrics") + "/_checkpoint", per_batch)
 
 
 def expectation_metrics(wh: Warehouse) -> DataFrame:
-    """Passed and failed rows per rule over every silver batch published so far."""
-    path = wh.stream_dir("expectation_metrics")
-    if not path_exists(wh.spark, path):
-        return wh.spark.createDataFrame([], "rule string, passed bigint, failed bigint")
-    per_batch = wh.spark.read.schema(METRICS_SCHEMA).parquet(path).dropDuplicates(["batch_id", "rule"])
-    return per_batch.groupBy("rule").agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
+    """Passed and failed rows per rule over every batch so far."""
+    return wh.metrics.read().groupBy("rule").agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
 
 
-def run_silver_and_audit(wh: Warehouse, catalog: DataFrame | None = None, terms: DataFrame | None = None) -> None:
+def run_silver_and_audit(wh: Warehouse) -> None:
     if not path_exists(wh.spark, wh.bronze.data.path):
         return
-    silver_q = append_stream(observed_silver(wh.bronze.stream(), catalog, terms), wh.stream_dir("silver_enrollment"))
+    silver_q = append_stream(to_silver(wh.bronze.stream()), wh.stream_dir("silver_enrollment"))
     audit_q = append_stream(to_audit(wh.bronze.stream()), wh.stream_dir("silver_audit"))
     silver_q.awaitTermination()
     audit_q.awaitTermination()
-    publish_metrics(wh, silver_q)
 
 
 def rebuild_gold(wh: Warehouse) -> None:
-    """Recompute and replace the four gold tables from the stored silver table.  Their
-    version is the number of silver batches, so without new ones nothing is written."""
+    """Recompute and replace the four gold tables from the stored silver table, which is
+    read once: all four follow from its sums per course, year and term.  Their version
+    is the number of silver batches, so without new ones nothing is written."""
     if not path_exists(wh.spark, wh.data_path("silver_enrollment") + "/_spark_metadata"):
         return
-    silver = wh.read("silver_enrollment")
     version = last_sink_batch(wh.spark, wh.data_path("silver_enrollment")) + 1
 
-    def replace(name: str, df: DataFrame) -> None:
-        write_committed(df, wh.spark, f"{wh.root}/{name}/v={version}")
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        path = f"{wh.root}/{name}/v={version}"
+        write_committed(df, wh.spark, path)
+        return wh.spark.read.schema(df.schema).parquet(path)
 
-    replace("top_courses", E.gold_top_courses(silver))
-    stored_top = wh.read("top_courses")
-    replace("ugrad_by_year", E.gold_ugrad_by_year(silver))
-    replace("total_by_year", E.gold_total_by_year(silver))
-    replace("top_courses_by_term", E.gold_top_courses_by_term(silver, top=stored_top))
+    keys = [*layout.COURSE_KEY, "year", "term"]
+    sums = stored("_course_terms", agg.totals_by(wh.read("silver_enrollment"), keys, {c: c for c in layout.COUNT_COLUMNS}))
+    stored("top_courses", E.gold_top_courses(sums))
+    stored("ugrad_by_year", E.gold_ugrad_by_year(sums))
+    stored("total_by_year", E.gold_total_by_year(sums))
+    stored("top_courses_by_term", E.gold_top_courses_by_term(sums))
 
 
 def register_tables(wh: Warehouse) -> None:
@@ -198,33 +179,55 @@ def register_tables(wh: Warehouse) -> None:
 def refresh(spark: SparkSession, sheet_stream: DataFrame, root: str, catalog: DataFrame | None = None,
             terms: DataFrame | None = None) -> Warehouse:
     """One restartable run of the whole enrollment flow into ``root``.  With the
-    course catalog and academic terms, the silver stream also publishes the
-    reference rules' metrics."""
+    course catalog and academic terms, the metrics cover the reference rules too."""
     wh = Warehouse(spark, root)
     run_bronze(wh, sheet_stream)
-    run_silver_and_audit(wh, catalog, terms)
+    metrics_q = metrics_stream(wh, catalog, terms) if path_exists(spark, wh.bronze.data.path) else None
+    run_silver_and_audit(wh)
+    if metrics_q:
+        metrics_q.awaitTermination()
     rebuild_gold(wh)
     register_tables(wh)
     return wh
 
 
-def compact(wh: Warehouse) -> None:
-    """Snapshot the per-batch bronze folders and its versions table so batch
-    readers open a few large files instead of one folder per micro-batch.  The
-    streams keep reading the batch folders, which stay in place."""
-    wh.bronze.data.compact()
-    wh.bronze.versions.compact()
+def refresh_workbooks(spark: SparkSession, files_stream: DataFrame, root: str, catalog: DataFrame | None = None,
+                      terms: DataFrame | None = None) -> Warehouse:
+    """:func:`refresh` from workbook files.  Their sheet rows are stored first, under
+    ``<root>/workbooks`` with the unreadable files in ``quarantine``; so the earliest
+    version of a path that can be read and has rows is the one that counts."""
+    sheets = WorkbookSheetTable(spark, f"{root.rstrip('/')}/workbooks")
+    ingest_workbooks(files_stream, sheets).awaitTermination()
+    if not path_exists(spark, sheets.data.path):
+        return Warehouse(spark, root)
+    return refresh(spark, sheets.data.stream(), root, catalog, terms)
 
 
-ROW_COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows", T.LongType())])
+def unreadable_workbooks(wh: Warehouse) -> DataFrame:
+    """Workbook files that could not be read, by path, with the reason."""
+    return WorkbookSheetTable(wh.spark, f"{wh.root}/workbooks").quarantine.read().drop("batch_id")
 
 
-def stored_row_counts(wh: Warehouse) -> DataFrame:
-    counts = []
+ENROLLED = ["Total", "total_ugrad_enrollments", "total_enrollments", "Total_enrollments"]
+
+
+def stored_totals(wh: Warehouse) -> DataFrame:
+    """Per stored dataset its ``rows`` and ``students``, the sum of its enrollments; NULL
+    for bronze and audit, which hold text."""
+    found = []
     for name in DATASETS:
-        n = wh.read(name).count() if path_exists(wh.spark, wh.data_path(name)) else 0
-        counts.append((name, n))
-    return wh.spark.createDataFrame(counts, ROW_COUNTS_SCHEMA)
+        rows, students = 0, 0
+        if path_exists(wh.spark, wh.data_path(name)):
+            df = wh.read(name)
+            column = next(c for c in ENROLLED if c in df.columns)
+            students = F.lit(0) if df.schema[column].dataType == T.StringType() else F.coalesce(F.sum(F.col(column).cast("long")), F.lit(0))
+            rows, students = df.agg(F.count("*"), students).first()
+        found.append((name, rows, None if name in ("bronze_enrollment", "silver_audit") else students))
+    return wh.spark.createDataFrame(found, "dataset string, rows bigint, students bigint")
+
+
+def stored_row_counts(wh: Warehouse) -> DataFrame:
+    return stored_totals(wh).drop("students")
 
 
 def table_descriptions(wh: Warehouse) -> DataFrame:

@@ -30,9 +30,9 @@ def test_top_courses_is_a_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in plan(enrollment.top_courses(spark, sf001))
 
 
-def test_breakdown_joins_top_courses_by_broadcast(spark, sf001):
+def test_breakdown_reads_the_facts_once(spark, sf001):
     p = plan(enrollment.top_courses_by_term(spark, sf001))
-    assert "BroadcastHashJoin" in p and "LeftSemi" in p
+    assert p.count("FileScan") == 1 and "Join" not in p and "TakeOrderedAndProject" in p
 
 
 def test_department_list_is_broadcast(spark, sf001):

@@ -5,11 +5,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from rostra.sources import workbooks
 from rostra.sources.tables import SHEET_ROWS_SCHEMA
 from rostra.streaming import monitors
 from rostra.streaming import pipeline as P
 from rostra.streaming.batches import BatchTable
 from tests.sheets import GOLDEN, golden_rows, report, sheet_rows
+from tests.xlsx_writer import workbook
 
 FALL = "file:/landing/enrollment/c1/2014-09-30/r_fall_2014.xlsx"
 OTHERS = [p for p in GOLDEN if p != FALL]
@@ -126,26 +128,52 @@ def test_silver_stream_publishes_rule_metrics(spark, sf001):
     assert set(got) == {r["rule"] for r in checks.expectation_metrics(spark, sf001).collect()}
 
 
-def test_compaction_keeps_the_current_table(spark):
-    t = BatchTable(spark, tempfile.mkdtemp(prefix="bt-") + "/t", monitors.YEAR_TOTALS_SCHEMA)
-    t.write(spark.createDataFrame([(2014, 5), (2015, 1)], monitors.YEAR_TOTALS_SCHEMA), 0)
-    t.write(spark.createDataFrame([(2014, 7)], monitors.YEAR_TOTALS_SCHEMA), 1)
-    before = sorted(map(tuple, t.latest_by(["year"]).collect()))
-    assert t.compact(["year"]) == 1
-    t.write(spark.createDataFrame([(2016, 2)], monitors.YEAR_TOTALS_SCHEMA), 2)
-    after = sorted(map(tuple, t.latest_by(["year"]).collect()))
-    assert before == [(2014, 7), (2015, 1)]
-    assert after == [(2014, 7), (2015, 1), (2016, 2)]
-    assert t.read().where("batch_id <= 1").count() == 2
-
-
-def test_compacted_bronze_reads_the_same(spark):
+def test_earliest_version_counts_whatever_the_order_of_arrival(spark):
     landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="wh-")
-    rows = golden_rows()
-    land(spark, landing, rows[:20])
-    land(spark, landing, rows[20:])
+    first = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    later = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    land(spark, landing, sheet_rows(FALL, report(GOLDEN[FALL]), later))
+    land(spark, landing, sheet_rows(FALL, report(GOLDEN[FALL][:1]), first))
     wh = P.Warehouse(spark, root)
     P.run_bronze(wh, stream(spark, landing, per_trigger=1))
-    before = sorted(map(tuple, wh.read("bronze_enrollment").collect()), key=str)
-    P.compact(wh)
-    assert sorted(map(tuple, wh.read("bronze_enrollment").collect()), key=str) == before
+    assert wh.read("bronze_enrollment").count() == 1
+
+
+def test_a_correction_without_data_rows_removes_the_earlier_rows(spark):
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="wh-")
+    later = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    table = monitors.VersionedBronze(spark, root)
+    land(spark, landing, golden_rows([FALL]))
+    monitors.versioned_bronze_stream(stream(spark, landing), table).awaitTermination()
+    assert table.read().count() == 3
+    land(spark, landing, sheet_rows(FALL, report([]), later))
+    monitors.versioned_bronze_stream(stream(spark, landing), table).awaitTermination()
+    assert table.read().count() == 0
+
+
+def test_metrics_survive_a_stop_after_silver(spark):
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="wh-")
+    land(spark, landing, golden_rows())
+    wh = P.Warehouse(spark, root)
+    P.run_bronze(wh, stream(spark, landing))
+    P.run_silver_and_audit(wh)
+    for _ in range(2):
+        wh = P.refresh(spark, stream(spark, landing), root)
+        assert {r["passed"] + r["failed"] for r in P.expectation_metrics(wh).collect()} == {10}
+
+
+def test_workbook_files_reach_every_table(spark, tmp_path):
+    folder = tmp_path / "landing" / "c1" / "2014-09-30"
+    folder.mkdir(parents=True)
+    for path, rows in GOLDEN.items():
+        (folder / path.rsplit("/", 1)[1]).write_bytes(workbook([("Enrollment", report(rows))]))
+    (folder / "r_broken.xlsx").write_bytes(b"PK cut off")
+    root = str(tmp_path / "wh")
+    totals = []
+    for _ in range(2):
+        wh = P.refresh_workbooks(spark, workbooks.landed_workbooks(spark, str(tmp_path / "landing"), streaming=True), root)
+        totals.append({r["dataset"]: (r["rows"], r["students"]) for r in P.stored_totals(wh).collect()})
+    assert totals[0] == totals[1]
+    assert totals[0]["bronze_enrollment"] == (10, None) and totals[0]["total_by_year"] == (2, 380)
+    assert {name: spark.table(f"{wh.database}.{name}").count() for name in P.DATASETS} == {k: n for k, (n, _) in totals[0].items()}
+    assert [r["path"].rsplit("/", 1)[1] for r in P.unreadable_workbooks(wh).collect()] == ["r_broken.xlsx"]
