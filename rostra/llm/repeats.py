@@ -67,7 +67,7 @@ def _packed(words: Words, window: int, group: int, frequent: np.ndarray) -> tupl
     if n < 1:
         return np.empty(0, np.uint64), [], np.empty(0, np.int64)
     at, h = words.runs(group)
-    least = np.full(len(words), LAST * np.uint64(2) - np.uint64(1), np.uint64)
+    least = np.full(len(words), np.iinfo(np.uint64).max, np.uint64)
     common = frequent[np.minimum(np.searchsorted(frequent, h), len(frequent) - 1)] == h if len(frequent) else np.zeros(len(h), bool)
     least[at] = (h >> np.uint64(1)) | np.where(common, LAST, np.uint64(0))
     span, width = 1, window - group + 1
@@ -97,9 +97,11 @@ def _repeated(strings: list[bytes], weight: np.ndarray, window: int) -> list[lis
     """For each packed string, the first words of its windows that occur again."""
     words = Words(pa.array(strings, pa.binary()).cast(pa.large_binary()).view(pa.large_string()))
     at, h = words.runs(window)
-    _, back = np.unique(h, return_inverse=True)
     row = words.row[at]
-    likely = np.flatnonzero(np.bincount(back, weight[row])[back] > 1)
+    ordered = np.sort(h)
+    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    seen_again = again[np.minimum(np.searchsorted(again, h), len(again) - 1)] == h if len(again) else False
+    likely = np.flatnonzero((weight[row] > 1) | seen_again)
     begin, end = words.start[at[likely]], words.end[at[likely] + window - 1]
     whole = words.data.tobytes()
     texts = [whole[a:b] for a, b in zip(begin.tolist(), end.tolist())]

@@ -7,6 +7,7 @@ shingles, windows and lookups need no Python object per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,11 @@ NOT_ALPHANUMERIC = np.ones(256, bool)
 NOT_ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
 
+@lru_cache(maxsize=2)
+def _block_powers(base: int) -> np.ndarray:
+    return _powers(base, 2 * HASH_BLOCK)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.ones(n, np.uint64)
     done = 1
@@ -73,10 +79,11 @@ class Words:
             low = self.start[k]
             to = max(k + 1, int(np.searchsorted(self.end, low + HASH_BLOCK)))
             n = int(self.end[to - 1] - low)
+            up, down = ((_block_powers(b) if n <= 2 * HASH_BLOCK else _powers(b, n))[:n] for b in (_BASE, _INVERSE))
             sums = np.zeros(n + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[self.data[low : low + n]] * _powers(_BASE, n), out=sums[1:])
+            np.cumsum(_BYTE_CODES[self.data[low : low + n]] * up, out=sums[1:])
             s, e = self.start[k:to] - low, self.end[k:to] - low
-            out[k:to] = mix((sums[e] - sums[s]) * _powers(_INVERSE, n)[s])
+            out[k:to] = mix((sums[e] - sums[s]) * down[s])
             k = to
         return out
 
@@ -94,12 +101,22 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
     def runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of every run of ``n`` consecutive words within a row."""
+        """First word and hash of every run of ``n`` consecutive words within a row.
+
+        Hashes of 1, 2, 4 and more words are each made of two shorter ones, and those
+        that add up to ``n`` are chained."""
         if len(self) < n:
             return np.empty(0, np.int64), np.empty(0, np.uint64)
-        h = self.hash[: len(self) - n + 1]
-        for k in range(1, n):
-            h = mix(h) + self.hash[k : len(self) - n + 1 + k]
+        count = len(self) - n + 1
+        h, done, block, size = np.zeros(count, np.uint64), 0, self.hash, 1
+        while True:
+            if n & size:
+                h = (mix(h) if done else h) + block[done : done + count]
+                done += size
+            if done == n:
+                break
+            block = mix(block[:-size]) + block[size:]
+            size *= 2
         row = self.row
         at = np.flatnonzero(row[: len(h)] == row[n - 1 :])
         return at, mix(h[at])
