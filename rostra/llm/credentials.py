@@ -4,7 +4,7 @@ Some patterns are secrets by themselves.  Others are weak: a login, a random-loo
 key or an endpoint means little alone.  A weak part is reported only if a part that
 completes it starts close by in the same text, which an interval join finds: parts
 are summed up by stretch of text, and each weak part meets its own stretch and the
-two beside it.
+two beside it.  A key within a link or login does not complete what it is part of.
 
 Everything is DataFrame functions.  The texts are scanned once; only positions are
 stored, joined and shuffled.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostra.sources.tables import read
@@ -61,12 +61,24 @@ def _spans(text: Column, kind: Kind) -> Column:
     return F.when(text.rlike(kind.pattern), found).otherwise(none)
 
 
+def _holder(part: Column) -> Column:
+    """1 for endpoints and keys within one, plus 2 for keys within a login and such logins:
+    parts that share a bit may be one and the same stretch of text."""
+    in_order = Window.partitionBy("id", "version").orderBy("part.start")
+    is_a = lambda name: part["kind"] == [k.name for k in KINDS].index(name)
+    inside = lambda name: F.coalesce(F.max(F.when(is_a(name), part["end"])).over(in_order) >= part["end"], F.lit(False))
+    next_key = F.min(F.when(is_a("key"), part["start"])).over(in_order.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    in_link = is_a("endpoint") | is_a("key") & inside("endpoint")
+    in_login = is_a("login") & F.coalesce(next_key < part["end"], F.lit(False)) | is_a("key") & inside("login")
+    return in_link.cast("int") + 2 * in_login.cast("int")
+
+
 def find_secrets(docs: DataFrame, *, key: str = "doc_id", text: str = "text", reach: int = 200) -> DataFrame:
     """Per row of ``docs``: ``key``, ``version`` (a hash of the text) and ``spans``.
 
     Spans have ``start`` and ``end``, the end exclusive, in characters, and ``kind``, a
     place in ``KINDS``; they are ordered by start, then kind.  A weak span is there only
-    if a part of the role that completes it starts within ``reach`` characters.  Null
+    if a separate part of the role that completes it starts within ``reach`` characters.  Null
     and empty texts have no spans.  Keys may be null or repeat.
     """
     spans = lambda kinds: F.flatten(F.array(*(_spans(F.coalesce(text, F.lit("")), k) for k in kinds)))
@@ -75,14 +87,15 @@ def find_secrets(docs: DataFrame, *, key: str = "doc_id", text: str = "text", re
     role = lambda roles: F.element_at(F.array(*(F.lit(roles(k)) for k in KINDS)), F.col("part.kind") + 1)
     stretch = F.floor(F.col("part.start") / reach)
     parts = scanned.where(F.size("weak") > 0).distinct()
-    every = parts.select("id", "version", F.explode(F.concat("strong", "weak")).alias("part"))
-    there = (every.groupBy("id", "version", role(lambda k: k.role).alias("role"), stretch.alias("stretch"))
+    every = parts.select("id", "version", F.explode(F.concat("strong", "weak")).alias("part")).withColumn("holder", _holder(F.col("part")))
+    there = (every.groupBy("id", "version", "holder", role(lambda k: k.role).alias("role"), stretch.alias("stretch"))
              .agg(F.min("part.start").alias("first"), F.max("part.start").alias("last")))
-    weak = (parts.select("id", "version", F.explode("weak").alias("part"))
-            .select(F.col("id").alias("weak_id"), F.col("version").alias("weak_version"), "part", role(lambda k: COMPLETED_BY[k.role]).alias("role"),
+    weak = (every.where(F.col("part.kind") >= len(STRONG))
+            .select(F.col("id").alias("weak_id"), F.col("version").alias("weak_version"), "part", F.col("holder").alias("weak_holder"), role(lambda k: COMPLETED_BY[k.role]).alias("role"),
                     F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch")))
     linked = (weak.join(there, F.col("id").eqNullSafe(F.col("weak_id")) & (F.col("version") == F.col("weak_version"))
                         & (weak["role"] == there["role"]) & (weak["stretch"] == there["stretch"])
+                        & (F.col("holder").bitwiseAND(F.col("weak_holder")) == 0)
                         & (F.col("last") >= F.col("part.start") - reach) & (F.col("first") <= F.col("part.start") + reach))
               .groupBy("weak_id", "weak_version").agg(F.collect_set("part").alias("linked")))
     return (scanned.join(linked, F.col("id").eqNullSafe(F.col("weak_id")) & (F.col("version") == F.col("weak_version")), "left")

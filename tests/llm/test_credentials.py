@@ -39,3 +39,13 @@ def test_parts_are_linked_only_close_by(spark):
     masked = {r.id: r.text for r in mask_secrets(docs, key="id", mask="*").collect()}
     assert masked[0] is None and masked[3] == "\U0001F600 * then *" and masked[7] == "* *" and masked[2] == texts[2] and masked[8].count("*") == 2
     assert find_secrets(docs.limit(0), key="id").count() == 0
+
+
+def test_parts_do_not_complete_what_holds_them(spark):
+    # Links and credentials made up for the test.
+    link, key = "https://en.example.org/wiki/World_War_2_History", "Zq3" + "xY7k" * 5
+    texts = [f"see {link} and {link}", f"user: {key}", f"user: ann {link}", f"{link} {key}", f"user: {key} login: bob"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kinds = {r.doc_id: [x.kind for x in r.spans] for r in find_secrets(docs).collect()}
+    assert kinds == {0: [], 1: [], 2: [3, 4], 3: [5], 4: [4, 3]}
+    assert mask_secrets(docs).where("doc_id = 0").first().text == texts[0]
