@@ -132,16 +132,16 @@ def train_on(labelled: DataFrame, *, text: str = "text", language: str = "lang",
              hidden: int = 8, steps: int = 400) -> ByteNetwork | None:
     """A network for the languages of ``labelled``; None if no row has text and language.
 
-    It learns from at most ``excerpts`` excerpts of ``width`` characters, one a
-    document, dealt evenly over the languages.  Documents and places are picked by a
+    It learns from at most ``excerpts`` excerpts of ``width`` characters, one of each
+    different text, dealt evenly over the languages.  Texts and places are picked by a
     hash of the text, so a rerun learns the same.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).where("language is not null and length(text) > 0")
-    known = rows.groupBy("language").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) + 1
     place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - width, F.lit(1))) + 1
-    # Only excerpts are joined and sorted, never whole texts.
-    cut = rows.select("language", draw.alias("draw"), F.xxhash64("text", F.lit(2)).alias("tie"), F.substring("text", place, F.lit(width)).alias("text"))
+    # Only excerpts are compared, joined and sorted, never whole texts; copies have equal hashes.
+    cut = rows.select("language", draw.alias("draw"), F.xxhash64("text", F.lit(2)).alias("tie"), F.substring("text", place, F.lit(width)).alias("text")).distinct()
+    known = cut.groupBy("language").agg(F.count("*").alias("n"))
     sample = cut.join(known, "language").orderBy(F.col("draw") * F.col("n"), "language", "tie").limit(excerpts).select("language", "text").collect()
     if not sample:
         return None

@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+from pyspark.sql import functions as F
+
 from rostra.llm.language import ByteNetwork, add_language, language_report, train_on
 
 
@@ -43,3 +45,10 @@ def test_odd_texts(spark):
     assert rows[1].score == 0 and 0.5 < rows[4].score <= 1
     assert train_on(known.limit(0)) is None and add_language(docs, None).where("language.code != 'und'").count() == 0
     assert network.pooled(pa.array([None, "é"])).shape == (2, 2)
+
+
+def test_copies_count_once(spark):
+    # Made up for the test: the copied text is one whose hash puts it first.
+    first = spark.range(1 << 20).selectExpr("concat('text ', id) AS text").orderBy(F.expr("pmod(xxhash64(text), 1 << 20)")).first().text
+    rows = [(first, "aa")] * 200 + [(f"other {i}", "bb") for i in range(30)]
+    assert train_on(spark.createDataFrame(rows, "text string, lang string"), excerpts=20, steps=1).languages == ["aa", "bb"]
