@@ -121,6 +121,20 @@ class Words:
         at = np.flatnonzero(row[: len(h)] == row[n - 1 :])
         return at, mix(h[at])
 
+    def shingles(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row and hash of every run of ``n`` words, in order of rows; a row of fewer
+        words, but not none, is one run."""
+        at, h = self.runs(n)
+        rows, hashes = [self.row[at]], [h]
+        for size in np.unique(self.counts[(self.counts > 0) & (self.counts < n)]).tolist():
+            short = np.flatnonzero(self.counts == size)
+            at, h = self.runs(size)
+            rows.append(short)
+            hashes.append(h[np.searchsorted(at, self.first[short])])
+        row = np.concatenate(rows)
+        order = np.argsort(row, kind="stable")
+        return row[order], np.concatenate(hashes)[order]
+
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with about ``limit`` bytes of text together, one row at least."""
