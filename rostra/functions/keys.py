@@ -24,12 +24,15 @@ def course_id_key(course_id: Column | str) -> Column:
     return F.when(t.rlike("^[0-9]+$") & (F.length(t) < 6), F.lpad(t, 6, "0")).otherwise(t)
 
 
-def department_key(name: Column | str) -> Column:
-    """Matching key for a department name: white-space runs collapsed, ends trimmed,
-    lower case."""
+def name_key(name: Column | str) -> Column:
+    """Matching key for the name of a course or department: white-space runs collapsed,
+    ends trimmed, lower case."""
     return F.lower(F.trim(F.regexp_replace(_col(name), r"\s+", " ")))
 
 
+department_key = name_key
+
+
 def campus_of(path: Column | str) -> Column:
     """Campus folder of a landed report: the third-last ``/`` segment of its path; NULL
     for a path of fewer segments."""

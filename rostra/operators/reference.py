@@ -9,7 +9,7 @@ from rostra.functions.keys import department_key
 
 
 def department_names(departments: DataFrame) -> DataFrame:
-    """One row per department matching key: the registrar's name and college."""
+    """One row per department matching key: the registrar's name, college and id."""
     return (
         departments.select(
             department_key("dept_name").alias("_dept_key"),
@@ -21,6 +21,7 @@ def department_names(departments: DataFrame) -> DataFrame:
         .agg(
             F.min("dept_name").alias("_dept_name"),
             F.min_by("college", "dept_name").alias("_college"),
+            F.min_by("dept_id", "dept_name").alias("_dept_id"),
         )
     )
 
@@ -34,5 +35,5 @@ def with_department(df: DataFrame, departments: DataFrame, col: str = "Course_De
     return (
         joined.withColumn("department", F.coalesce(F.col("_dept_name"), F.col(col)))
         .withColumn("college", F.col("_college"))
-        .drop("_dept_key", "_dept_name", "_college")
+        .drop("_dept_key", "_dept_name", "_college", "_dept_id")
     )

@@ -43,15 +43,21 @@ def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_bronze(ver.latest_versions(tables.sheet_rows(spark, data_dir)))
 
 
-def deduplicated_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows counted once per report: the latest correction of each path,
-    and of reports landed under several paths only the earliest landing."""
+def deduplicated_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows counted once per report, with the ``landed_at`` of their version: the
+    latest correction of each path, and of reports landed under several paths only the
+    earliest landing."""
     sheet = ver.latest_versions(tables.sheet_rows(spark, data_dir))
     b = bronze_with_version(sheet).withColumnRenamed("source_file_path", "file_path")
     groups = ver.duplicate_groups(ver.content_fingerprints(b, ver.VERSION))
     kept = groups.where((F.col("file_path") == F.col("first_path")) & (F.col("landed_at") == F.col("_first_landed")))
-    rows = b.join(kept.select(*ver.VERSION), ver.VERSION, "left_semi")
-    silver = to_silver(rows.withColumnRenamed("file_path", "source_file_path"), keep=["source_file_path"])
+    return b.join(kept.select(*ver.VERSION), ver.VERSION, "left_semi").withColumnRenamed("file_path", "source_file_path")
+
+
+def deduplicated_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows counted once per report: the latest correction of each path,
+    and of reports landed under several paths only the earliest landing."""
+    silver = to_silver(deduplicated_bronze(spark, data_dir), keep=["source_file_path"])
     out = silver.select("source_file_path", *[c for c in silver.columns if c != "source_file_path"])
     return publish(out, spark, "deduplicated_enrollment")[0]
 

@@ -14,6 +14,7 @@ TABLES = [
     "course_catalog",
     "departments",
     "academic_terms",
+    "course_offerings",
 ]
 
 

@@ -2,11 +2,11 @@
 
 import pytest
 
-from rostra.plans import checks, enrollment, history, models, reports
+from rostra.plans import checks, enrollment, history, models, registrar, reports, timeline
 from rostra.streaming import jobs
 from tests import oracle
 
-MODULES = [enrollment, reports, checks, history, models, jobs]
+MODULES = [enrollment, reports, checks, history, models, timeline, registrar, jobs]
 ORDERED = {"total_by_year", "ugrad_by_year", "top_courses", "top_courses_by_term", "wide_year_window",
            "running_total_by_year", "stream_total_by_year"}
 UNFIXED = {"silver_audit": ("detected_at",), "stream_audit": ("detected_at",)}
@@ -42,7 +42,7 @@ def test_query_matches_sql(spark, sf001, duck_sf001, pair):
 ODD_SAMPLE = ["silver_enrollment", "top_courses_by_term", "enrollment_rollup", "section_size_median",
               "expect_flag", "footer_reconciliation", "header_mismatch_files", "duplicate_reports",
               "report_version_diffs", "deduplicated_enrollment", "column_profile", "inferred_column_types",
-              "enrollment_refresh"]
+              "enrollment_refresh", "totals_as_of", "unknown_course_match", "section_facts", "offering_check", "term_from_date"]
 
 
 @pytest.mark.parametrize("pair", [p for p in PAIRS if p[1] in ODD_SAMPLE and p[0] != "jobs" or p[1] == "enrollment_refresh"], ids=_id)
