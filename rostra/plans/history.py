@@ -11,6 +11,7 @@ from rostra.functions.keys import course_id_key
 from rostra.operators import versions as ver
 from rostra.operators.cleaning import to_bronze
 from rostra.operators.enrich import to_silver
+from rostra.operators.overlap import containing_pairs, row_digest
 from rostra.plans.enrollment import BRONZE_SQL, SILVER_SQL, naive_utc
 from rostra.sources import tables
 from rostra.storage import publish
@@ -28,6 +29,29 @@ def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("file_path", "landed_at", "first_path", "copies", "data_rows")
 
 
+def near_duplicate_reports(spark: SparkSession, data_dir: str, min_share: float = 0.8) -> DataFrame:
+    """Pairs of report versions that share at least ``min_share`` of the smaller one's data
+    rows, without being exact copies.
+
+    Exact copies are compared as one, and stand for themselves again in the result."""
+    b = bronze_with_version(tables.sheet_rows(spark, data_dir)).withColumnRenamed("source_file_path", "file_path")
+    groups = ver.duplicate_groups(ver.content_fingerprints(b, ver.VERSION))
+    first = F.struct(F.col("_first_landed").alias("landed_at"), F.col("first_path").alias("file_path"))
+    members, _ = publish(groups.select(*ver.VERSION, "data_rows", first.alias("content")), spark, "report-contents")
+    firsts = members.where((F.col("content.file_path") == F.col("file_path")) & (F.col("content.landed_at") == F.col("landed_at")))
+    rows = b.select(*ver.VERSION, row_digest(layout.DATA_COLUMNS).alias("row")).groupBy(*ver.VERSION, "row").agg(F.count("*").alias("n"))
+    counts, _ = publish(rows.join(firsts, ver.VERSION).select(F.col("content").alias("collection"), "row", "n", F.col("data_rows").alias("size")),
+                        spark, "report-rows")
+    landing = F.struct("landed_at", "file_path", "data_rows")
+    copies = lambda content, name: members.select(F.col("content").alias(content), landing.alias(name))
+    pairs = containing_pairs(counts, min_share).join(copies("a", "x"), "a").join(copies("b", "y"), "b")
+    pairs = pairs.select(F.least("x", "y").alias("first"), F.greatest("x", "y").alias("second"), "shared_rows")
+    return pairs.select(F.col("first.file_path").alias("first_path"), F.col("first.landed_at").alias("first_landed_at"),
+                        F.col("second.file_path").alias("second_path"), F.col("second.landed_at").alias("second_landed_at"),
+                        F.col("first.data_rows").alias("first_rows"), F.col("second.data_rows").alias("second_rows"), "shared_rows",
+                        (F.col("shared_rows") / F.least("first.data_rows", "second.data_rows")).alias("share"))
+
+
 def repeated_section_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data rows occurring more than once within one report version."""
     b = bronze_with_version(tables.sheet_rows(spark, data_dir))
@@ -128,6 +152,16 @@ SELECT file_path, landed_at,
        count(*) OVER (PARTITION BY content) AS copies, data_rows
 FROM c QUALIFY count(*) OVER (PARTITION BY content) >= 2"""
 
+NEAR_DUPLICATE_REPORTS_SQL = f"""
+WITH c AS (SELECT source_file_path AS p, landed_at AS l, {_DATA}, count(*) AS n FROM ({BRONZE_SQL}) b GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY p, l) AS size FROM c),
+s AS (SELECT x.p AS first_path, x.l AS first_landed_at, y.p AS second_path, y.l AS second_landed_at, CAST(any_value(x.size) AS BIGINT) AS first_rows,
+             CAST(any_value(y.size) AS BIGINT) AS second_rows, CAST(sum(least(x.n, y.n)) AS BIGINT) AS shared_rows
+      FROM r x JOIN r y ON (x.l, x.p) < (y.l, y.p) AND {' AND '.join(f'x.{c} IS NOT DISTINCT FROM y.{c}' for c in layout.DATA_COLUMNS)}
+      GROUP BY ALL)
+SELECT *, shared_rows / least(first_rows, second_rows) AS share FROM s
+WHERE share >= 0.8 AND NOT (shared_rows = first_rows AND shared_rows = second_rows)"""
+
 REPEATED_SECTION_ROWS_SQL = f"""
 SELECT source_file_path AS file_path, landed_at, {_DATA}, count(*) AS occurrences
 FROM ({BRONZE_SQL}) b GROUP BY ALL HAVING count(*) >= 2"""
@@ -175,6 +209,7 @@ FROM b GROUP BY cid"""
 
 
 DUPLICATE_REPORTS_SQL = naive_utc(DUPLICATE_REPORTS_SQL, ["landed_at"])
+NEAR_DUPLICATE_REPORTS_SQL = naive_utc(NEAR_DUPLICATE_REPORTS_SQL, ["first_landed_at", "second_landed_at"])
 REPEATED_SECTION_ROWS_SQL = naive_utc(REPEATED_SECTION_ROWS_SQL, ["landed_at"])
 REPORT_VERSION_DIFFS_SQL = naive_utc(REPORT_VERSION_DIFFS_SQL, ["old_landed_at", "new_landed_at"])
 COURSE_DIMENSION_SQL = naive_utc(COURSE_DIMENSION_SQL, ["first_seen", "last_seen"])

@@ -41,9 +41,11 @@ def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 256 << 30) -> DataFrame:
     """Streaming scan of one table of the data folder; each new Parquet file that
-    lands under the table's name is read once.
+    lands under the table's name is read once.  A micro-batch takes files up to the given
+    number or else, by default, the given size, so a first run over years of files is done
+    in steps that each commit.
 
     ``maxFileAge`` is lifted so back-filled files with old modification times are
     not skipped."""
@@ -52,6 +54,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     path = table_path(data_dir, name)
     if is_dir(spark, path):
         return reader.parquet(path)

@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rostra.storage import path_exists, write_committed
+from rostra.storage import list_dirs, path_exists, write_committed
 
 
 class BatchTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    """``partition_by`` names columns whose values get folders of their own within a
+    batch, so that readers can leave out the others."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -34,7 +38,11 @@ class BatchTable:
         if self.committed(batch_id):
             return False
         cols = df.select(*[f.name for f in self.schema.fields])
-        return write_committed(cols, self.spark, self.batch_path(batch_id))
+        return write_committed(cols, self.spark, self.batch_path(batch_id), self.partition_by)
+
+    def last_batch(self) -> int | None:
+        """The latest batch that is committed."""
+        return max((int(d.split("=")[1]) for d in list_dirs(self.spark, self.path) if d.startswith("batch_id=")), default=None)
 
     @property
     def full_schema(self) -> T.StructType:

@@ -6,13 +6,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostra import layout as _layout
 from rostra.plans import checks as _checks
 from rostra.plans import enrollment as _E
+from rostra.plans.history import _LATEST_SILVER
 from rostra.sources import tables
 from rostra.sources.tables import SHEET_ROWS_SCHEMA, WORKBOOK_FILES_SCHEMA
 from rostra.streaming.ingest import WorkbookBronzeTable, ingest_workbooks
 from rostra.storage import new_run_dir
 from rostra.streaming import monitors
+from rostra.streaming.ledger import Ledger
 from rostra.streaming import pipeline as P
 
 
@@ -102,6 +105,14 @@ def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def gold_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per course, year and term over the current version of each report, kept by
+    adding what each landing changes; the gold tables are stored from them."""
+    ledger = Ledger(spark, new_run_dir(spark, "gold_delta"))
+    ledger.run(sheet_stream(spark, data_dir)).awaitTermination()
+    return ledger.totals().withColumnsRenamed({column: name for name, column in _E.BREAKDOWN_MEASURES.items()})
+
+
 def course_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current record per course, maintained as reports land."""
     q, table = monitors.course_stream(sheet_stream(spark, data_dir), new_run_dir(spark, "course_dimension"))
@@ -139,6 +150,11 @@ ENROLLMENT_REFRESH_SQL = " UNION ALL ".join(
     ]
 )
 
+GOLD_DELTA_SQL = f"""
+SELECT {', '.join(_layout.COURSE_KEY)}, year, term, count(*) AS sections,
+       {', '.join(f'CAST(sum({c}) AS BIGINT) AS {name}' for name, c in _E.BREAKDOWN_MEASURES.items())}
+FROM ({_LATEST_SILVER}) s WHERE year BETWEEN {_layout.FIRST_YEAR} AND {_layout.LAST_YEAR} GROUP BY ALL"""
+
 STREAM_EXPECTATION_METRICS_SQL = _on_earliest(_checks.EXPECTATION_METRICS_SQL)
 
 DAILY_LANDING_SUMMARY_SQL = """

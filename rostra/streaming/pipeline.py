@@ -142,17 +142,23 @@ def rebuild_gold(wh: Warehouse) -> None:
         return
     version = last_sink_batch(wh.spark, wh.data_path("silver_enrollment")) + 1
 
-    def stored(name: str, df: DataFrame) -> DataFrame:
-        path = f"{wh.root}/{name}/v={version}"
-        write_committed(df, wh.spark, path)
-        return wh.spark.read.schema(df.schema).parquet(path)
-
     keys = [*layout.COURSE_KEY, "year", "term"]
-    sums = stored("_course_terms", agg.totals_by(wh.read("silver_enrollment"), keys, {c: c for c in layout.COUNT_COLUMNS}))
-    stored("top_courses", E.gold_top_courses(sums))
-    stored("ugrad_by_year", E.gold_ugrad_by_year(sums))
-    stored("total_by_year", E.gold_total_by_year(sums))
-    stored("top_courses_by_term", E.gold_top_courses_by_term(sums))
+    sums = agg.totals_by(wh.read("silver_enrollment"), keys, {c: c for c in layout.COUNT_COLUMNS})
+    store_gold(stored_version(wh.spark, wh.root, "_course_terms", version, sums), wh.root, version)
+
+
+def stored_version(spark: SparkSession, root: str, name: str, version: int, df: DataFrame) -> DataFrame:
+    """``df`` as version ``version`` of a table, read back; a version that exists stays."""
+    path = f"{root}/{name}/v={version}"
+    write_committed(df, spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def store_gold(sums: DataFrame, root: str, version: int) -> None:
+    """Write the four gold tables from sums per course, year and term."""
+    for name, table in (("top_courses", E.gold_top_courses), ("ugrad_by_year", E.gold_ugrad_by_year),
+                        ("total_by_year", E.gold_total_by_year), ("top_courses_by_term", E.gold_top_courses_by_term)):
+        stored_version(sums.sparkSession, root, name, version, table(sums))
 
 
 def register_tables(wh: Warehouse) -> None:
