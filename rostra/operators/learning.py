@@ -25,7 +25,7 @@ def _nearest(features: list[str], centres: list[list[float]]) -> tuple[Column, C
 
 def kmeans(points: DataFrame, features: list[str], k: int, seed: int = 7) -> DataFrame:
     """Assign every point a cluster 0..k-1 such that it is nearest (Euclidean) to
-    its own cluster's mean and no cluster is empty.
+    its own cluster's mean and no cluster is empty.  Without points there are no rows.
 
     Starts from Spark ML's k-means|| centres, then runs Lloyd rounds until the
     means stop moving; an empty cluster is re-seeded with the point farthest from
@@ -34,6 +34,8 @@ def kmeans(points: DataFrame, features: list[str], k: int, seed: int = 7) -> Dat
     from pyspark.ml.feature import VectorAssembler
 
     pts = points.checkpoint()
+    if pts.isEmpty():
+        return pts.withColumn("cluster", F.lit(None).cast("int"))
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(pts)
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]

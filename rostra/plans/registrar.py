@@ -9,7 +9,8 @@ from rostra import layout
 from rostra.functions.keys import course_id_key, name_key
 from rostra.functions.periods import last_segment, period_of_path
 from rostra.operators.edits import nearest_names
-from rostra.operators.enrich import to_silver
+from rostra.operators.enrich import to_silver, with_period
+from rostra.operators.matching import follow_links, last_of_chain
 from rostra.operators.reference import department_names
 from rostra.operators.versions import VERSION
 from rostra.plans.enrollment import BRONZE_SQL, SILVER_SQL, bronze, silver
@@ -87,6 +88,20 @@ def offering_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return differ.join(known, "course_id", "left").select("course_id", "year", "term", no("offered", False), no("sections", 0), no("in_catalog", False))
 
 
+def course_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The course that continued each discontinued one under a new ID, recognised by its name
+    and department, and the course that the chain of successors has led to."""
+    seen = (with_period(bronze(spark, data_dir)).where("year_extracted > 0")
+            .groupBy("Course_ID", "Course_Name", "Course_Department").agg(F.min("year_extracted").alias("first_year"), F.max("year_extracted").alias("last_year"))
+            .withColumnRenamed("Course_ID", "reported_id").withColumn("thing", course_id_key("reported_id")))
+    seen, _ = publish(seen.withColumn("_dept_key", name_key("Course_Department")), spark, "course-years")
+    courses = seen.groupBy("thing").agg(F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
+    departments = department_names(tables.read(spark, data_dir, "departments")).select("_dept_key")
+    label = F.when(F.col("Course_Name").isNotNull(), F.struct(name_key("Course_Name").alias("name"), "_dept_key")).alias("label")
+    links = last_of_chain(follow_links(courses, seen.join(departments, "_dept_key").select("thing", label).distinct()))
+    return links.select(F.col("thing").alias("course_id"), F.col("successor").alias("successor_id"), "gap_years", F.col("current").alias("current_id"))
+
+
 def date_in_name(path: Column | str) -> Column:
     """The date beside the text that gives a report's year: four digits after ``_2024``, or
     the first two numbers of ``3.19.24``; NULL if there is none or no such day."""

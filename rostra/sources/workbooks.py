@@ -90,6 +90,7 @@ def _grid_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     if len(buf) >= OUTPUT_BATCH_ROWS:
                         yield flush(buf)
                         buf = []
+                buf.append((path, times[i], None, *([None] * width), None))
             except UnreadableWorkbook as e:
                 buf.append((path, times[i], None, *([None] * width), str(e)))
     if buf:
@@ -141,16 +142,23 @@ def _spread(files: DataFrame) -> DataFrame:
 
 
 def decode(files: DataFrame) -> DataFrame:
-    """Every row element of every readable workbook, plus one ``error`` row per
-    unreadable file (``row_number`` NULL).  Lock files yield nothing."""
+    """Every row element of every readable workbook, plus one row without a
+    ``row_number`` per file, which holds the ``error`` if it is unreadable.  Lock files
+    yield nothing."""
     cols = files.select("path", "modification_time", "content")
     return _spread(cols).mapInArrow(_grid_batches, GRID_SCHEMA)
 
 
-def grid_rows(decoded: DataFrame) -> DataFrame:
+def readable(decoded: DataFrame) -> DataFrame:
+    """Rows of readable workbooks, among them the row without number or cells that each
+    has, even with an empty first sheet."""
     return decoded.where(F.col("error").isNull()).drop("error")
 
 
+def grid_rows(decoded: DataFrame) -> DataFrame:
+    return readable(decoded).where(F.col("row_number").isNotNull())
+
+
 def unreadable(decoded: DataFrame) -> DataFrame:
     """Side output: unreadable workbook versions by path, with the reason."""
     return decoded.where(F.col("error").isNotNull()).select("path", "modification_time", F.col("error").alias("reason"))

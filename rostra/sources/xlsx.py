@@ -147,8 +147,11 @@ class Workbook:
         strings = self.shared_strings()
         try:
             stream = self.zip.open(self.sheets[0][1])
-            last_row = 0
-            for event, el in iterparse(stream, events=("end",)):
+            last_row, rows_of = 0, None
+            for event, el in iterparse(stream, events=("start", "end")):
+                if event == "start":
+                    rows_of = el if el.tag == _M + "sheetData" else rows_of
+                    continue
                 if el.tag != _M + "row":
                     continue
                 r = el.get("r")
@@ -162,7 +165,7 @@ class Workbook:
                     if col >= width:
                         continue
                     cells[col] = _cell_value(c, strings)
-                el.clear()
+                (el if rows_of is None else rows_of).clear()
                 yield row_number, cells
         except UnreadableWorkbook:
             raise

@@ -113,7 +113,8 @@ class WorkbookBronzeTable:
 
 class WorkbookSheetTable(WorkbookBronzeTable):
     """Like :class:`WorkbookBronzeTable`, with every sheet row as it was read, for
-    :func:`ingest_bronze` to go on from."""
+    :func:`ingest_bronze` to go on from.  Each readable version has a row without cells as
+    well, so that one with an empty sheet counts as a version."""
 
     schema = SHEET_ROWS_SCHEMA
 
@@ -130,7 +131,7 @@ def ingest_workbooks(files_stream: DataFrame, table: WorkbookBronzeTable) -> Str
             return
         decoded = wb.decode(files).persist()
         try:
-            table.data.write(table.rows(wb.grid_rows(decoded)), batch_id)
+            table.data.write(table.rows(wb.readable(decoded)), batch_id)
             table.quarantine.write(wb.unreadable(decoded), batch_id)
         finally:
             decoded.unpersist()

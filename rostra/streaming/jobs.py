@@ -89,6 +89,14 @@ def daily_landing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.daily_summary(table)
 
 
+def landing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campus's landings in bursts with pauses of over a day between them, and whether
+    a burst is finished, from a stateful stream."""
+    q, table = monitors.landing_stream(sheet_stream(spark, data_dir), new_run_dir(spark, "landing_bursts"))
+    q.awaitTermination()
+    return monitors.landing_bursts(table)
+
+
 def workbook_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze ingested incrementally from workbook files; unreadable files go to
     the table's quarantine."""
@@ -164,3 +172,14 @@ SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_date, count(DISTINCT
          AND NOT contains(_c0, 'Time run:') AND _c0 <> 'Course ID' AND NOT starts_with(_c0, 'Grand Total')
          AND _c0 <> 'and' AND NOT contains(_c1, 'Class Acad Career Code') AND NOT contains(_c1, 'Rows 1 -'), false)) AS data_rows
 FROM sheet_rows GROUP BY 1"""
+
+LANDING_BURSTS_SQL = f"""
+WITH l AS (SELECT file_path, timezone('UTC', s.landed_at) AS moment, count(b.landed_at) AS data_rows
+           FROM sheet_rows s LEFT JOIN ({_E.BRONZE_SQL}) b
+             ON b.source_file_path = s.file_path AND b.landed_at = s.landed_at AND b.row_number = s.row_number GROUP BY ALL),
+c AS (SELECT *, string_split(file_path, '/')[-3] AS campus FROM l WHERE len(string_split(file_path, '/')) >= 3),
+n AS (SELECT *, moment - lag(moment) OVER w > INTERVAL 24 HOUR AS new FROM c WINDOW w AS (PARTITION BY campus ORDER BY moment)),
+b AS (SELECT *, count(*) FILTER (WHERE new) OVER (PARTITION BY campus ORDER BY moment) AS burst FROM n)
+SELECT campus, min(moment) AS started_at, max(moment) AS ended_at, count(*) AS landings, CAST(sum(data_rows) AS BIGINT) AS data_rows,
+       (SELECT max(moment) FROM l) - max(moment) > INTERVAL 24 HOUR AS finished
+FROM b GROUP BY campus, burst"""

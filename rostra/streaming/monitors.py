@@ -9,12 +9,13 @@ resumes from the checkpoint, so nothing is counted twice after a restart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rostra import layout
+from rostra.functions.keys import campus_of
 from rostra.functions.periods import utc_date
 from rostra.operators import aggregates as agg
 from rostra.operators.cleaning import is_data_row, to_bronze
@@ -78,6 +79,29 @@ def daily_summary(table: BatchTable) -> DataFrame:
     )
 
 
+def landing_bursts(table: BatchTable, gap_hours: int = 24) -> DataFrame:
+    """Each campus's landings in bursts, from the state that :func:`landing_stream` keeps.
+
+    A landing at most ``gap_hours`` after the one before belongs to its burst; a burst is
+    ``finished`` once anything has landed later than that after it.  A landing that is read
+    late extends its burst or joins two.  Landings are first summed by stretches of
+    ``gap_hours``, which no burst ends within, so a campus has as many rows to go through as
+    the time it reports over has stretches, however much it lands."""
+    gap = gap_hours * 3_600_000_000
+    landings = table.latest_by(["file_path", "landed_at"])
+    at = F.unix_micros("landed_at")
+    stretches = (landings.withColumn("campus", campus_of("file_path")).where("campus is not null")
+                 .groupBy("campus", F.floor(at / gap).alias("stretch"))
+                 .agg(F.min("landed_at").alias("started_at"), F.max("landed_at").alias("ended_at"), F.count("*").alias("landings"), F.sum("data_rows").alias("data_rows")))
+    in_order = Window.partitionBy("campus").orderBy("stretch")
+    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    numbered = stretches.withColumn("new", (F.coalesce(pause, F.lit(gap + 1)) > gap).cast("int")).withColumn("burst", F.sum("new").over(in_order))
+    last = landings.agg(F.max(at)).scalar()
+    return (numbered.groupBy("campus", "burst").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                                                    F.sum("landings").alias("landings"), F.sum("data_rows").alias("data_rows"))
+            .withColumn("finished", last - F.unix_micros("ended_at") > gap).drop("burst"))
+
+
 COURSE_STATE_SCHEMA = T.StructType([
     T.StructField("course_id", T.StringType()),
     T.StructField("_rec", T.StructType([T.StructField(c, T.StringType()) for c in

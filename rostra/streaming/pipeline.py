@@ -201,7 +201,7 @@ def refresh_workbooks(spark: SparkSession, files_stream: DataFrame, root: str, c
                       terms: DataFrame | None = None) -> Warehouse:
     """:func:`refresh` from workbook files.  Their sheet rows are stored first, under
     ``<root>/workbooks`` with the unreadable files in ``quarantine``; so the earliest
-    version of a path that can be read and has rows is the one that counts."""
+    version of a path that can be read is the one that counts, with or without rows."""
     sheets = WorkbookSheetTable(spark, f"{root.rstrip('/')}/workbooks")
     ingest_workbooks(files_stream, sheets).awaitTermination()
     if not path_exists(spark, sheets.data.path):

@@ -116,3 +116,9 @@ def test_forecast_beats_or_ties_naive(spark, sf001):
     mae = np.mean([abs(got[c] - t.loc[c, 2026]) for c in scored])
     naive = np.mean([abs(t.loc[c, 2025] - t.loc[c, 2026]) for c in scored])
     assert mae <= naive + 1e-9
+
+
+def test_no_courses_no_clusters(spark):
+    from rostra.operators import learning
+
+    assert learning.kmeans(spark.createDataFrame([], "course_id string, a double"), ["a"], 5).count() == 0

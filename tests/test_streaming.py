@@ -1,12 +1,13 @@
 """Incremental runs: file drops, reruns, corrections, restarts and exact-once batches."""
 
 import datetime as dt
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from rostra.sources import workbooks
-from rostra.sources.tables import SHEET_ROWS_SCHEMA
+from rostra.sources.tables import SHEET_ROWS_SCHEMA, WORKBOOK_FILES_SCHEMA
 from rostra.streaming import monitors
 from rostra.streaming import pipeline as P
 from rostra.streaming.batches import BatchTable
@@ -177,3 +178,44 @@ def test_workbook_files_reach_every_table(spark, tmp_path):
     assert totals[0]["bronze_enrollment"] == (10, None) and totals[0]["total_by_year"] == (2, 380)
     assert {name: spark.table(f"{wh.database}.{name}").count() for name in P.DATASETS} == {k: n for k, (n, _) in totals[0].items()}
     assert [r["path"].rsplit("/", 1)[1] for r in P.unreadable_workbooks(wh).collect()] == ["r_broken.xlsx"]
+
+
+def test_an_empty_workbook_counts_as_the_version_of_its_path(spark):
+    path = "file:/l/c1/2014-09-30/r_fall_2014.xlsx"
+    found = [(path, dt.datetime(2020, k, 1), 1, workbook([("Enrollment", grid)])) for k, grid in ((1, []), (2, report(GOLDEN[FALL])))]
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="wh-")
+    spark.createDataFrame(found, WORKBOOK_FILES_SCHEMA).write.mode("append").parquet(landing)
+    wh = P.refresh_workbooks(spark, spark.readStream.schema(WORKBOOK_FILES_SCHEMA).parquet(landing), root)
+    assert wh.read("bronze_enrollment").count() == 0
+
+
+def bursts_one_by_one(landings, gap):
+    """``landings`` maps (path, time) to data rows."""
+    out, last = [], max(at for _, at in landings)
+    for (path, at), rows in sorted(landings.items(), key=lambda x: (x[0][0].split("/")[-3], x[0][1])):
+        campus = path.split("/")[-3]
+        if out and out[-1][0] == campus and at - out[-1][2] <= gap:
+            out[-1][2:5] = at, out[-1][3] + 1, out[-1][4] + rows
+        else:
+            out.append([campus, at, at, 1, rows])
+    return sorted((*b, last - b[2] > gap) for b in out)
+
+
+def test_bursts_in_any_order_and_over_restarts(spark):
+    # Made up for the test: pauses around a day long, landings read late and in parts.
+    rng = random.Random(2)
+    landings, rows, at = {}, [], dt.datetime(2020, 1, 1)
+    for k in range(60):
+        at += dt.timedelta(hours=rng.choice([1, 10, 23, 24, 25, 60]), microseconds=rng.choice([0, 0, 1]))
+        path, grid = f"file:/l/c{rng.randrange(2)}/x/{k}_fall_2019.xlsx", report(GOLDEN[FALL][:rng.randrange(3)])
+        landings[path, at] = len(grid) - len(report([]))
+        rows += sheet_rows(path, grid, at)
+    rng.shuffle(rows)
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="bursts-")
+    for part in range(3):
+        land(spark, landing, rows[part::3])
+        q, table = monitors.landing_stream(stream(spark, landing), root)
+        q.awaitTermination()
+    for hours in (24, 11):
+        got = sorted(tuple(r) for r in monitors.landing_bursts(table, hours).collect())
+        assert got == bursts_one_by_one(landings, dt.timedelta(hours=hours))
