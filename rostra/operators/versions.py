@@ -44,23 +44,24 @@ def latest_versions(sheet: DataFrame) -> DataFrame:
 
 
 def row_hash(columns: list[str], salt: str) -> Column:
-    """40-bit hash of a row's values in which NULL differs from every text and
-    positions matter; summing 40-bit values cannot overflow a bigint for any
-    report a spreadsheet can hold."""
+    """64-bit hash of a row's values in which NULL differs from every text and
+    positions matter."""
     parts: list[Column] = [F.lit(salt)]
     for c in columns:
         parts += [F.col(c), F.col(c).isNull()]
-    return F.xxhash64(*parts).bitwiseAND(F.lit((1 << 40) - 1))
+    return F.xxhash64(*parts)
+
+
+FINGERPRINT = ["data_rows", "_h1", "_h2", "_h3", "_h4"]
 
 
 def content_fingerprints(bronze_rows: DataFrame, key: list[str]) -> DataFrame:
-    """Order-independent fingerprint of the multiset of data rows of each version:
-    row count plus two independent sums of row hashes (80 hash bits)."""
-    return bronze_rows.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("data_rows"),
-        F.sum(row_hash(layout.DATA_COLUMNS, "a")).alias("_h1"),
-        F.sum(row_hash(layout.DATA_COLUMNS, "b")).alias("_h2"),
-    )
+    """Order-independent fingerprint of the multiset of data rows of each version: row
+    count plus sums of the halves of two row hashes, 128 bits in all.  Halves are summed
+    as their sums fit a bigint for any report that a spreadsheet can hold."""
+    halves = [half(row_hash(layout.DATA_COLUMNS, salt)) for salt in ("a", "b")
+              for half in (lambda h: F.shiftrightunsigned(h, 32), lambda h: h.bitwiseAND(F.lit((1 << 32) - 1)))]
+    return bronze_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("data_rows"), *(F.sum(h).alias(name) for h, name in zip(halves, FINGERPRINT[1:])))
 
 
 def duplicate_groups(fingerprints: DataFrame) -> DataFrame:
@@ -69,10 +70,9 @@ def duplicate_groups(fingerprints: DataFrame) -> DataFrame:
 
     Groups are summarised by a partial aggregate and joined back, so a report
     landed very many times is never sorted or gathered in one task."""
-    key = ["data_rows", "_h1", "_h2"]
     first = F.min(F.struct("landed_at", "file_path"))
-    groups = fingerprints.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
-    return fingerprints.join(groups, key).select(
+    groups = fingerprints.groupBy(*FINGERPRINT).agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
+    return fingerprints.join(groups, FINGERPRINT).select(
         *fingerprints.columns,
         "copies",
         F.col("_first.file_path").alias("first_path"),

@@ -186,9 +186,10 @@ def header_mismatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     positions (trimmed, case-insensitive), or that have no header row."""
     sheet = tables.sheet_rows(spark, data_dir)
     is_header = F.col("_c0") == F.lit(layout.HEADER_MARKER)
-    per = sheet.groupBy(*VERSION).agg(
-        F.min_by(_header_struct(), F.when(is_header, F.col("row_number"))).alias("h")
-    )
+    first = sheet.groupBy(*VERSION).agg(F.min(F.when(is_header, F.col("row_number"))).alias("row_number"))
+    # A version's header row may be stored more than once, as equal copies.
+    headers = sheet.where(is_header).select(*VERSION, "row_number", _header_struct().alias("h")).dropDuplicates([*VERSION, "row_number"])
+    per = first.join(headers, [*VERSION, "row_number"], "left")
     diffs = F.array_compact(F.array(*[
         F.when(
             F.coalesce(F.lower(F.trim(F.col(f"h._c{i}"))) != F.lit(name.lower()), F.lit(True)), F.lit(i)
@@ -302,6 +303,16 @@ INT_TEXT = r"^ *[+-]?[0-9]+ *$"
 DOUBLE_TEXT = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
+def is_exact_double(cell: Column) -> Column:
+    """True for the text of a number that a double holds without loss: finite, no more than
+    15 significant digits, and not rounded to 0."""
+    digits = F.btrim(F.regexp_replace(F.regexp_replace(cell, "[eE].*", ""), "[^0-9]", ""), F.lit("0"))
+    value = F.abs(F.trim(cell).try_cast("double"))
+    exact = (digits == "") | ((F.length(digits) <= 15) & (value > 0) & (value < float("inf")))
+    short = (F.length(cell) <= 15) & ~F.lower(cell).contains("e")
+    return F.when(~cell.rlike(DOUBLE_TEXT), False).when(short, True).otherwise(F.coalesce(exact, F.lit(False)))
+
+
 def inferred_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """One frozen type per raw column: the first of int, bigint, double, string
     that every non-NULL cell converts to exactly.  One aggregation pass."""
@@ -315,7 +326,7 @@ def inferred_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(c).alias(f"n_{name}"),
             F.count_if(c.isNotNull() & ~(is_int_text & t.try_cast("int").isNotNull())).alias(f"i_{name}"),
             F.count_if(c.isNotNull() & ~(is_int_text & t.try_cast("bigint").isNotNull())).alias(f"l_{name}"),
-            F.count_if(c.isNotNull() & ~c.rlike(DOUBLE_TEXT)).alias(f"d_{name}"),
+            F.count_if(~is_exact_double(c)).alias(f"d_{name}"),
         ]
     wide = b.agg(*aggs)
     rows = ", ".join(
@@ -484,7 +495,8 @@ INFERRED_COLUMN_TYPES_SQL = " UNION ALL ".join(
   CASE WHEN count({c}) = 0 THEN 'string'
        WHEN bool_and({c} IS NULL OR (regexp_matches({c}, '{INT_TEXT}') AND try_cast(trim({c}) AS INTEGER) IS NOT NULL)) THEN 'int'
        WHEN bool_and({c} IS NULL OR (regexp_matches({c}, '{INT_TEXT}') AND try_cast(trim({c}) AS BIGINT) IS NOT NULL)) THEN 'bigint'
-       WHEN bool_and({c} IS NULL OR regexp_matches({c}, '{DOUBLE_TEXT}')) THEN 'double'
+       WHEN bool_and({c} IS NULL OR (regexp_matches({c}, '{DOUBLE_TEXT}') AND coalesce(
+              CAST(try_cast(trim({c}) AS DOUBLE) AS DECIMAL(38, 12)) = try_cast(trim({c}) AS DECIMAL(38, 12)), false))) THEN 'double'
        ELSE 'string' END AS inferred_type, count({c}) AS non_null FROM ({BRONZE_SQL}) b"""
     for raw, c in zip(layout.RAW_COLUMNS, layout.DATA_COLUMNS)
 )

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostra import layout
+from rostra.functions.counts import parse_count
 from rostra.functions.keys import course_id_key
+from rostra.operators import aggregates as agg
 from rostra.operators import versions as ver
 from rostra.operators.cleaning import to_bronze
-from rostra.operators.enrich import to_silver
+from rostra.operators.enrich import to_silver, with_period
 from rostra.operators.overlap import containing_pairs, row_digest
-from rostra.plans.enrollment import BRONZE_SQL, SILVER_SQL, naive_utc
+from rostra.plans.enrollment import BRONZE_SQL, SILVER_SQL, _count_sql, naive_utc
 from rostra.sources import tables
 from rostra.storage import publish
 
@@ -53,12 +55,42 @@ def near_duplicate_reports(spark: SparkSession, data_dir: str, min_share: float
 
 
 def repeated_section_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data rows occurring more than once within one report version."""
-    b = bronze_with_version(tables.sheet_rows(spark, data_dir))
-    grouped = b.groupBy(F.col("source_file_path").alias("file_path"), "landed_at", *layout.DATA_COLUMNS).agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-    return grouped.where(F.col("occurrences") >= 2)
+    """Data rows occurring more than once within one report version.
+
+    Only the hash of each row is shuffled to find them; the few rows whose hash repeats
+    are then compared in full."""
+    b = bronze_with_version(tables.sheet_rows(spark, data_dir)).withColumnRenamed("source_file_path", "file_path")
+    b = b.withColumn("_hash", ver.row_hash(layout.DATA_COLUMNS, "a"))
+    repeated = b.groupBy(*ver.VERSION, "_hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    rows = b.join(repeated, [*ver.VERSION, "_hash"], "left_semi")
+    return rows.groupBy(*ver.VERSION, *layout.DATA_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") >= 2)
+
+
+def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollments per year without double counting and lost totals, and what each cause
+    takes off or adds to the ``reported`` figure.
+
+    Causes are judged in this order, each row once: its version was ``superseded``, its
+    report ``landed_twice``, it is ``repeated`` within the report, its Total is ``missing``
+    and the six categories give it."""
+    b = with_period(bronze_with_version(tables.sheet_rows(spark, data_dir))).withColumnRenamed("source_file_path", "file_path")
+    b = agg.in_years(b.withColumn("year", F.col("year_extracted")))
+    six = [parse_count(c).cast("long") for c in layout.CATEGORY_COLUMNS]
+    usable = F.coalesce(parse_count("Total"), F.lit(0)).cast("long")
+    lost = F.when(parse_count("Total").isNull(), F.coalesce(sum(six[1:], six[0]), F.lit(0))).otherwise(F.lit(0)).cast("long")
+    rows = b.select("year", *ver.VERSION, row_digest(layout.DATA_COLUMNS).alias("row"), usable.alias("total"), lost.alias("lost"))
+    # Equal rows have equal totals, so sums per version follow from different rows.
+    different = rows.groupBy("year", *ver.VERSION, "row").agg(F.count("*").alias("n"), F.first("total").alias("total"), F.first("lost").alias("lost"))
+    versions = different.groupBy("year", *ver.VERSION).agg(F.sum(F.col("n") * F.col("total")).alias("reported"), F.sum((F.col("n") - 1) * F.col("total")).alias("repeated"),
+                                                           F.sum("lost").alias("missing"))
+    latest = tables.sheet_rows(spark, data_dir).groupBy("file_path").agg(F.max("landed_at").alias("last"))
+    counted = counted_versions(spark, data_dir)[1].withColumn("counted", F.lit(True))
+    known = versions.join(latest, "file_path").join(counted, ver.VERSION, "left")
+    old, twice = F.col("landed_at") < F.col("last"), F.col("counted").isNull()
+    cause = lambda value, when, name: F.sum(F.when(when, F.col(value)).otherwise(F.lit(0))).alias(name)
+    years = known.groupBy("year").agg(F.sum("reported").alias("reported"), cause("reported", old, "superseded"), cause("reported", ~old & twice, "landed_twice"),
+                                      cause("repeated", ~twice, "repeated"), cause("missing", ~twice, "missing"))
+    return years.withColumn("restated", F.expr("reported - superseded - landed_twice - repeated + missing"))
 
 
 def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +99,20 @@ def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_bronze(ver.latest_versions(tables.sheet_rows(spark, data_dir)))
 
 
-def deduplicated_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows counted once per report, with the ``landed_at`` of their version: the
-    latest correction of each path, and of reports landed under several paths only the
-    earliest landing."""
+def counted_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Bronze rows of the latest version of each path, and the versions among them that
+    count: of reports landed under several paths only the earliest landing."""
     sheet = ver.latest_versions(tables.sheet_rows(spark, data_dir))
     b = bronze_with_version(sheet).withColumnRenamed("source_file_path", "file_path")
     groups = ver.duplicate_groups(ver.content_fingerprints(b, ver.VERSION))
     kept = groups.where((F.col("file_path") == F.col("first_path")) & (F.col("landed_at") == F.col("_first_landed")))
-    return b.join(kept.select(*ver.VERSION), ver.VERSION, "left_semi").withColumnRenamed("file_path", "source_file_path")
+    return b, kept.select(*ver.VERSION)
+
+
+def deduplicated_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows counted once per report, with the ``landed_at`` of their version."""
+    rows, kept = counted_versions(spark, data_dir)
+    return rows.join(kept, ver.VERSION, "left_semi").withColumnRenamed("file_path", "source_file_path")
 
 
 def deduplicated_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +219,22 @@ k AS (SELECT file_path, landed_at FROM c
 SELECT source_file_path, {_DATA}, year, term, has_expectation_violation
 FROM ({_LATEST_SILVER}) s JOIN k ON s.source_file_path = k.file_path AND s.landed_at = k.landed_at"""
 
+_SIX = " + ".join(f"CAST({_count_sql('b.' + c)} AS BIGINT)" for c in layout.CATEGORY_COLUMNS)
+RESTATED_TOTALS_SQL = f"""
+WITH c AS {_CONTENT_SQL.format(src=_LATEST_BRONZE)},
+k AS (SELECT file_path, landed_at FROM c QUALIFY row_number() OVER (PARTITION BY content ORDER BY landed_at, file_path) = 1),
+s AS (SELECT s.year, s.Total AS total, {_SIX} AS six, {_count_sql('b.Total')} IS NULL AS lost,
+             s.landed_at < (SELECT max(landed_at) FROM sheet_rows x WHERE x.file_path = s.source_file_path) AS old, k.file_path IS NULL AS twice,
+             row_number() OVER (PARTITION BY b.source_file_path, b.landed_at, {', '.join('b.' + c for c in layout.DATA_COLUMNS)}) > 1 AS again
+      FROM ({SILVER_SQL}) s JOIN ({BRONZE_SQL}) b USING (source_file_path, landed_at, row_number)
+      LEFT JOIN k ON k.file_path = source_file_path AND k.landed_at = s.landed_at WHERE year BETWEEN 2014 AND 2026)
+SELECT year, * REPLACE (CAST(reported AS BIGINT) AS reported), CAST(reported - superseded - landed_twice - repeated + missing AS BIGINT) AS restated FROM (
+SELECT year, sum(total) AS reported, CAST(coalesce(sum(total) FILTER (WHERE old), 0) AS BIGINT) AS superseded,
+       CAST(coalesce(sum(total) FILTER (WHERE NOT old AND twice), 0) AS BIGINT) AS landed_twice,
+       CAST(coalesce(sum(total) FILTER (WHERE NOT old AND NOT twice AND again), 0) AS BIGINT) AS repeated,
+       CAST(coalesce(sum(six) FILTER (WHERE NOT old AND NOT twice AND NOT again AND lost), 0) AS BIGINT) AS missing
+FROM s GROUP BY year) t"""
+
 REPORT_VERSION_DIFFS_SQL = f"""
 WITH v AS (SELECT DISTINCT file_path, landed_at FROM sheet_rows),
 p AS (SELECT file_path, landed_at AS new_landed_at,

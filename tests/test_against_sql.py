@@ -42,7 +42,7 @@ def test_query_matches_sql(spark, sf001, duck_sf001, pair):
 ODD_SAMPLE = ["silver_enrollment", "top_courses_by_term", "enrollment_rollup", "section_size_median",
               "expect_flag", "footer_reconciliation", "header_mismatch_files", "duplicate_reports",
               "report_version_diffs", "deduplicated_enrollment", "column_profile", "inferred_column_types",
-              "enrollment_refresh", "totals_as_of", "unknown_course_match", "section_facts", "offering_check", "term_from_date", "near_duplicate_reports"]
+              "enrollment_refresh", "totals_as_of", "unknown_course_match", "section_facts", "offering_check", "term_from_date", "near_duplicate_reports", "restated_totals", "repeated_section_rows"]
 
 
 @pytest.mark.parametrize("pair", [p for p in PAIRS if p[1] in ODD_SAMPLE and p[0] != "jobs" or p[1] == "enrollment_refresh"], ids=_id)

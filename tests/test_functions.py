@@ -78,3 +78,14 @@ def test_period_of_path_equals_stem_rules(spark):
     for r in df.select(stem.alias("a"), periods.year_of(stem).alias("b"), periods.term_of(stem).alias("c"),
                        s.alias("d"), y.alias("e"), t.alias("f")).collect():
         assert (r["a"], r["b"]) == (r["d"], r["e"]) and (r["c"] == r["f"] or r["a"] is None)
+
+
+def test_numbers_that_a_double_holds(spark):
+    from pyspark.sql import functions as F
+
+    from rostra.plans.checks import is_exact_double
+
+    cells = {"7": True, " 7.50 ": True, ".5": True, "1e2": True, "1e999": False, "1e-999": False, "0e-999": True, "1234567890123456789012345": False,
+             "100000000000000000000": True, "0.1234567890123456789": False, "1,234": False, "": False, "n/a": False}
+    df = spark.createDataFrame([(c,) for c in cells], "cell string").select(is_exact_double(F.col("cell")))
+    assert [r[0] for r in df.collect()] == list(cells.values())
