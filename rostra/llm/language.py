@@ -35,11 +35,13 @@ class ByteNetwork:
         for way in ("forward", "backward"):
             self.weights |= {f"{way}_w": normal(2 * hidden, 256), f"{way}_u": normal(2 * hidden, hidden), f"{way}_out": normal(len(languages), hidden)}
 
-    def states(self, x: np.ndarray, way: str):
+    def states(self, x: np.ndarray, way: str, length: np.ndarray | None = None):
         """At each position of the byte grid ``x`` (positions, texts), in reading order:
-        the position, the state before, the gate, the candidate and the state after."""
+        the position, the state before, the gate, the candidate and the state after.  A text
+        of less than the grid's ``length`` is read backward from its own end."""
         w, u, n = self.weights[f"{way}_w"], self.weights[f"{way}_u"], self.hidden
         h = np.zeros((n, x.shape[1]), w.dtype)
+        shortest = len(x) if length is None else length.min()
         for t in range(len(x)) if way == "forward" else range(len(x) - 1, -1, -1):
             both = u @ h
             both += np.take(w, x[t], axis=1, mode="clip")
@@ -50,19 +52,21 @@ class ByteNetwork:
             before, h = h, new - h
             h *= gate
             h += before
+            if length is not None and t >= shortest:
+                h *= t < length
             yield t, before, gate, new, h
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
+    def scores(self, x: np.ndarray, length: np.ndarray | None = None) -> np.ndarray:
         """Of each language at each position, before the softmax."""
         out = np.empty((len(x), len(self.languages), x.shape[1]), self.weights["bias"].dtype)
         out[:] = self.weights["bias"]
         for way in ("forward", "backward"):
-            for t, _, _, _, h in self.states(x, way):
+            for t, _, _, _, h in self.states(x, way, length):
                 out[t] += self.weights[f"{way}_out"] @ h
         return out
 
-    def probabilities(self, x: np.ndarray) -> np.ndarray:
-        e = self.scores(x)
+    def probabilities(self, x: np.ndarray, length: np.ndarray | None = None) -> np.ndarray:
+        e = self.scores(x, length)
         e -= e.max(axis=1, keepdims=True)
         np.exp(e, out=e)
         e /= e.sum(axis=1, keepdims=True)
@@ -123,7 +127,7 @@ class ByteNetwork:
             at = begin[k : k + columns] + np.arange(width)[:, None]
             inside = np.arange(width)[:, None] < length[k : k + columns]
             x = np.where(inside, data[np.minimum(at, len(data) - 1)], 32)
-            p = np.einsum("tkb,tb->bk", self.probabilities(x), inside.astype(np.float32))
+            p = np.einsum("tkb,tb->bk", self.probabilities(x, length[k : k + columns]), inside.astype(np.float32))
             np.add.at(total, row[k : k + columns], p)
         return total / np.maximum(size, 1)[:, None]
 

@@ -35,8 +35,10 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_odd_texts(spark):
-    # Made up for the test.
-    known = spark.createDataFrame([("der die und das " * 9, "de"), ("the and of with " * 9, "en"), (None, "en"), ("x", None)], "text string, lang string")
+    # Made up for the test: the same words in many orders, as one order alone teaches little.
+    rng = np.random.default_rng(6)
+    words = {"de": ["der", "die", "und", "das"], "en": ["the", "and", "of", "with"]}
+    known = spark.createDataFrame([(" ".join(rng.choice(own, 36)), lang) for lang, own in words.items() for _ in range(60)] + [(None, "en"), ("x", None)], "text string, lang string")
     network = train_on(known, steps=60)
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "12 !?", 0), (4, "the and of " * 20000, 0), (5, "und das der die und", 0), (5, "und das der die und", 0)],
                                  "id long, text string, language int")
@@ -47,6 +49,15 @@ def test_odd_texts(spark):
     assert network.pooled(pa.array([None, "é"])).shape == (2, 2)
 
 
+def test_short_texts_are_read_from_their_own_end():
+    network = ByteNetwork(["a", "b", "c"], 4, seed=3)
+    short, long = "short", "a text that is longer than the other"
+    both = network.pooled(pa.array([short, long]))
+    for k, text in enumerate((short, long)):
+        alone = network.probabilities(np.frombuffer(text.encode(), np.uint8)[:, None])[:, :, 0].mean(axis=0)
+        assert np.allclose(both[k], alone, atol=1e-5)
+
+
 def test_copies_count_once(spark):
     # Made up for the test: the copied text is one whose hash puts it first.
     first = spark.range(1 << 20).selectExpr("concat('text ', id) AS text").orderBy(F.expr("pmod(xxhash64(text), 1 << 20)")).first().text
