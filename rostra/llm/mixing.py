@@ -119,6 +119,22 @@ def keep_taken(docs: DataFrame, *, key: str = "doc_id", text: str = "text", **op
     return docs.join(found, same).drop("taken_id", "taken_version")
 
 
+def mixed_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The mix itself, in order: for every piece that a slot takes, ``slot``, ``key``,
+    ``source`` and the piece's words, joined by one space, as ``text``.
+
+    A document stands there as often, and with as many of its words, as the mix takes."""
+    places, pieces = mix(docs, key=key, text=text, source=source, **options)
+    own = (pieces.groupBy("number", "start").agg(F.collect_list(F.struct("slot", "from_word", "to_word")).alias("pieces"))
+           .join(places.where("size > 0").select("id", "version", "source", "number", "start"), ["number", "start"]))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("of"), F.hash(text).alias("of_version"), F.col(source).alias("of_source"), F.col(text).alias("words"))
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")) & F.col("source").eqNullSafe(F.col("of_source"))
+    taken = own.join(texts.dropDuplicates(["of", "of_version", "of_source"]), same)
+    words = taken.select("id", "source", "pieces", F.regexp_extract_all("words", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)).alias("words"))
+    cut = F.transform("pieces", lambda p: F.struct(p["slot"].alias("slot"), F.array_join(F.slice("words", p["from_word"].cast("int") + 1, (p["to_word"] - p["from_word"]).cast("int")), " ").alias("text")))
+    return words.select(F.col("id").alias(key), F.col("source").alias(source), F.inline(cut)).select("slot", key, source, F.col("text").alias(text)).orderBy("slot", key)
+
+
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words taken."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "source")

@@ -1,5 +1,7 @@
 """The stages together: each takes effect and hands on the columns of documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -10,6 +12,6 @@ def test_stages(spark, odd):
         docs = stage(spark, docs, odd).checkpoint()
         assert name == "mix" or docs.columns == start.columns
         left.append(docs.count())
-    print(start.count(), left)
-    assert start.count() > left[0] > left[1] > left[2] == left[3] >= left[4] > 0
-    assert docs.where("text like '%AKIA%' or taken is null or taken < 1").count() == 0
+    assert start.count() > left[0] > left[1] > left[2] == left[3] and left[4] > 0
+    assert docs.columns == ["slot", "doc_id", "source", "text"]
+    assert docs.where(F.col("text").contains("AKIA") | (F.col("text") == "")).count() == 0

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from rostra.llm.mixing import keep_taken, mix, mix_report, taken
+from rostra.llm.mixing import keep_taken, mix, mix_report, mixed_texts, taken
 
 
 def targets(sizes):
@@ -57,3 +57,20 @@ def test_odd_rows(spark):
     kept = keep_taken(docs)
     assert kept.columns == docs.columns and kept.where("taken is null or taken = 0").count() == 0
     assert taken(docs.limit(0)).count() == 0 and taken(docs.where("doc_id in (2, 3)")).agg({"taken": "sum"}).first()[0] == 0
+
+
+def test_written_words_are_those_taken(spark):
+    # Made up for the test: repeated rows, texts without words, a long one and a null source.
+    docs = [(k, " ".join(f"{k}.{i}" for i in range(k * 7 % 90)), "ab"[k % 2]) for k in range(40)] + [(5, "5 twice", "b"), (5, "5 twice", "b"), (90, None, "a"), (91, " \t", "a"),
+            (92, "\n".join(f"92.{i}" for i in range(6000)), None), (None, "no key", "a")]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    rows = mixed_texts(df, block_words=16).collect()
+    assert [r.slot for r in rows] == sorted(r.slot for r in rows)
+    known = Counter()
+    for r in taken(df, block_words=16).collect():
+        known[r.id, r.source] += r.taken
+    written = Counter()
+    for r in rows:
+        written[r.doc_id, r.source] += len(r.text.split(" "))
+        assert any(r.text in " ".join((text or "").split()) for key, text, source in docs if (key, source) == (r.doc_id, r.source))
+    assert written == +known
