@@ -38,8 +38,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep what the mix takes, with the number of words taken."""
-    return mixing.keep_taken(docs)
+    """The words that the mix takes, piece by piece in the order of the mix."""
+    return mixing.mixed_texts(docs)
 
 
 STAGES = [
