@@ -14,6 +14,8 @@ n-grams occur nowhere else leaves before the index is built.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,8 @@ from rostra.operators.graph import connected_nodes
 from rostra.sources.tables import read
 from rostra.storage import publish
 
+PORTIONS = 4
+
 
 def _sets(words: Words, n: int) -> list[np.ndarray]:
     """Sorted distinct n-gram hashes of each row; fewer than n words are one n-gram."""
@@ -117,17 +121,30 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             .select(F.col("id").alias(key), "version", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")))
 
 
+def _in_portions(rows: DataFrame, by: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` of all ``rows``, stored.  Rows with the same hash ``by`` are in one portion;
+    portions run one after the other, and each one's shuffle files go before the next."""
+    spark = rows.sparkSession
+    parts = [publish(step(rows.where(F.pmod(by, F.lit(PORTIONS)) == k)), spark, "similar-portion") for k in range(PORTIONS)]
+    return spark.read.schema(parts[0][0].schema).parquet(*(path for _, path in parts))
+
+
 def _links(sets: DataFrame, at_least: Threshold) -> DataFrame:
     """Pairs of similar sets that connect all that are connected."""
     spark = sets.sparkSession
+
+    def shared(grams: DataFrame) -> DataFrame:
+        return grams.join(grams.groupBy("g").agg(F.count("*").alias("df")).where("df > 1"), "g")
+
+    def index(grams: DataFrame) -> DataFrame:
+        ordered = grams.groupBy("s", "n").agg(F.array_sort(F.collect_list(F.struct("df", "g"))).alias("own"))
+        # n-grams of one set only are the rarest: they fill the first places of the prefix.
+        length = at_least.missing(F.col("n")) + 1 - (F.col("n") - F.size("own"))
+        return (ordered.where(length > 0).select("s", "n", F.size("own").alias("common"), F.posexplode(F.slice("own", 1, length.cast("int"))).alias("at", "x"))
+                .select("s", "n", F.col("x.g").alias("g"), (F.col("common") - F.col("at")).alias("left"), at_least.block(F.col("n")).alias("block")))
+
     grams = sets.select("s", F.size("grams").alias("n"), F.explode("grams").alias("g"))
-    shared = grams.groupBy("g").agg(F.count("*").alias("df")).where("df > 1")
-    ordered = grams.join(shared, "g").groupBy("s", "n").agg(F.array_sort(F.collect_list(F.struct("df", "g"))).alias("own"))
-    # n-grams of one set only are the rarest: they fill the first places of the prefix.
-    length = at_least.missing(F.col("n")) + 1 - (F.col("n") - F.size("own"))
-    entries, _ = publish(
-        ordered.where(length > 0).select("s", "n", F.size("own").alias("common"), F.posexplode(F.slice("own", 1, length.cast("int"))).alias("at", "x"))
-        .select("s", "n", F.col("x.g").alias("g"), (F.col("common") - F.col("at")).alias("left"), at_least.block(F.col("n")).alias("block")), spark, "similar-index")
+    entries = _in_portions(_in_portions(grams, "g", shared), "s", index)
 
     pivots = entries.groupBy("g").agg(F.max(F.struct(F.col("left") / F.col("n"), "s", "n", "left")).alias("p"), F.count("*").alias("df")).where("df > 1")
     near = (entries.join(pivots, "g").where("s != p.s").groupBy("s", F.col("p.s").alias("pivot")).agg(F.count("*").alias("lists"))
