@@ -1,6 +1,7 @@
 """Write pages as WARC archives, in shards that a rerun makes again byte by byte.
 
-Keys are cut into shards of about equal size from a histogram of all pages.  A task
+Keys are cut into shards of about equal size where a sample of them, picked by hash,
+says, so gaps between keys do not matter.  A task
 sorts and writes its shards, starts a new file when the compressed size is reached,
 and works out every header and digest anew.  Files get temporary names until all tasks
 are done; the manifest, a Parquet table, then says which ones hold, so what a lost or
@@ -19,13 +20,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostra.sources.tables import read
 from rostra.storage import new_run_dir
 
-CELLS = 4096
+#: About how many different keys the cut points are taken from; a shard has 16 or more.
+SAMPLE_KEYS = 200_000
 MANIFEST = "temporary string, file string, records long, bytes long"
 
 
@@ -54,6 +57,21 @@ def record(key: int | None, url: str | None, payload: bytes, digest: str, first:
     return gzip.compress(head.encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
+def _cut_points(pages: DataFrame, shard_bytes: int) -> list[float]:
+    """Keys at which shards of about ``shard_bytes`` begin, the same on every run."""
+    sizes = pages.where("key is not null").groupBy("key").agg(F.sum(F.length("payload") + 500).alias("n"))
+    keys, total = sizes.agg(F.count("*"), F.sum("n")).first()
+    sample = sizes.where(F.pmod(F.xxhash64("key"), F.lit(keys // SAMPLE_KEYS + 1)) == 0).orderBy("key").collect()
+    size = max(shard_bytes * sum(r.n for r in sample) / (total or 1), sum(r.n for r in sample) * 16 / SAMPLE_KEYS)
+    cuts, filled = [], 0
+    for r in sample:
+        if filled >= size and (not cuts or float(r.key) > cuts[-1]):
+            cuts.append(float(r.key))
+            filled = 0
+        filled += r.n
+    return cuts
+
+
 def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url: str = "url", text: str = "html", shard_bytes: int = 32 << 20,
                    file_bytes: int = 256 << 20, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
     """Write one record a row of ``pages`` to ``folder``, which must be new and shared, and
@@ -65,22 +83,22 @@ def write_archives(pages: DataFrame, folder: str, *, key: str = "page_id", url:
     url is the response.  Extra columns are left out.
     """
     pages = pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"), F.coalesce(text, F.lit("")).cast("binary").alias("payload"))
-    low, high = pages.agg(F.min("key"), F.max("key")).first()
-    low, high = low or 0, high or 0
-    cell = F.coalesce(F.floor((F.col("key").cast("double") - low) / (high - low + 1) * CELLS), F.lit(0))
-    cells = sorted(pages.groupBy(cell.alias("cell")).agg(F.sum(F.length("payload") + 500).alias("n")).collect())  # at most CELLS rows
-    shards, total = {c: 0 for c in range(CELLS + 1)}, 0
-    for c, n in cells:
-        shards[c] = total // shard_bytes
-        total += n
-    shard = F.element_at(F.array(*(F.lit(shards[c]) for c in range(CELLS + 1))), (cell + 1).cast("int"))
+    cuts = _cut_points(pages, shard_bytes)
+    place = F.coalesce(F.col("key").cast("double"), F.lit(float("inf")))
+
+    def with_shard(rows: DataFrame) -> DataFrame:
+        if not cuts:
+            return rows.withColumn("shard", F.lit(0))
+        bounds = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="place", outputCol="in_shard")
+        return bounds.transform(rows.withColumn("place", place)).withColumn("shard", F.col("in_shard").cast("int")).drop("place", "in_shard")
+
     digests = pages.select("key", F.sha1("payload").alias("sha1"))
     largest = digests.groupBy("sha1").agg(F.max("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     # A small row that tells what a page revisits is sorted just before the page.
     notes = (digests.join(largest, "sha1").distinct()
-             .select(shard.alias("shard"), "key", "sha1", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "first"))
-    rows = pages.select(shard.alias("shard"), "key", F.sha1("payload").alias("sha1"), F.lit(1).alias("kind"), "url", "payload", F.lit(None).cast("long").alias("first"))
-    sorted_rows = notes.union(rows).repartitionByRange(total // shard_bytes + 1, "shard").sortWithinPartitions("shard", "key", "sha1", "kind", "url")
+             .select("key", "sha1", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "first"))
+    rows = pages.select("key", F.sha1("payload").alias("sha1"), F.lit(1).alias("kind"), "url", "payload", F.lit(None).cast("long").alias("first"))
+    sorted_rows = with_shard(notes.union(rows)).repartitionByRange(len(cuts) + 1, "shard").sortWithinPartitions("shard", "key", "sha1", "kind", "url")
     attempt = uuid.uuid4().hex[:8]
 
     def write(batches):

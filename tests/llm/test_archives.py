@@ -41,6 +41,17 @@ def test_round_trip_and_rerun(spark, tmp_path):
         read_archives(spark, f"file://{tmp_path}/a").count()
 
 
+def test_one_far_key_hardly_changes_the_files(spark, tmp_path):
+    # Made up for the test.
+    rows = [(i, "u", f"page {i} " * 20) for i in range(400)]
+    files = []
+    for name, more in (("near", []), ("far", [(10**15, "u", "far"), (-(10**17), "u", "far too")])):
+        pages = spark.createDataFrame(rows + more, "page_id long, url string, html string")
+        files.append(write_archives(pages, f"file://{tmp_path}/{name}", shard_bytes=20_000).collect())
+        assert max(m.records for m in files[-1]) < 40
+    assert len(files[0]) > 10 and abs(len(files[0]) - len(files[1])) <= 1
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"file://{tmp_path}/none")
     assert read_archives(spark, f"file://{tmp_path}/none").count() == 0
