@@ -20,6 +20,9 @@ from rostra.llm.columns import add_from_text
 from rostra.llm.words import NOT_ALPHANUMERIC, Words
 from rostra.sources.tables import read
 
+#: Possible places of windows that a task looks at together.
+PAIRS = 1 << 20
+
 
 class Windows:
     """Windows of items as rows of term numbers; -1 fills up windows of short items."""
@@ -51,17 +54,26 @@ class Index:
         self.count = np.bincount(at[known], minlength=len(terms))
         self.begin = np.concatenate([[0], np.cumsum(self.count)])
         self.row = words.row
+        self.keys = np.append(np.repeat(np.arange(len(terms)), self.count) * (len(words) + 1) + self.positions, -1)
 
-    def starts_from_rarest(self, w: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each window with each start that its rarest term allows, and the order of
-        its terms from the rarest."""
+    def starts_from_rarest(self, w: Windows) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each window with each start that its rarest term allows, about ``PAIRS`` of them
+        at a time, and the order of the windows' terms from the rarest."""
         count = np.where(w.grid >= 0, np.append(self.count, 0)[w.grid], np.iinfo(np.int64).max)
         order = np.argsort(count, axis=1, kind="stable")
         least = count[np.arange(len(count)), order[:, 0]]
-        window = np.repeat(np.arange(len(count)), least)
-        offset = order[window, 0]
-        nth = np.arange(len(window)) - np.repeat(np.cumsum(least) - least, least)
-        return window, self.positions[self.begin[w.grid[window, offset]] + nth] - offset, order
+        possible = np.flatnonzero(least)
+        ends = np.cumsum(least[possible])
+        done = 0
+        while done < len(possible):
+            before = ends[done - 1] if done else 0
+            to = max(done + 1, int(np.searchsorted(ends, before + PAIRS, side="right")))
+            some = possible[done:to]
+            window = np.repeat(some, least[some])
+            offset = order[window, 0]
+            nth = np.arange(len(window)) - np.repeat(ends[done:to] - least[some] - before, least[some])
+            yield window, self.positions[self.begin[w.grid[window, offset]] + nth] - offset, order
+            done = to
 
     def phrases(self, w: Windows, window, start, order) -> tuple[np.ndarray, np.ndarray]:
         """Windows and starts where all terms stand in a row."""
@@ -81,14 +93,12 @@ class Index:
         """Windows and documents where each term stands within ``slack`` words of its
         place beside the rarest one, whatever the order."""
         rarest = start + order[window, 0]
-        n = len(self.row) + 1
-        keys = np.repeat(np.arange(len(self.count)), self.count) * n + self.positions
+        n, keys = len(self.row) + 1, self.keys
         for k in range(1, w.grid.shape[1]):
             offset = order[window, k]
             term = w.grid[window, offset]
             from_ = np.maximum(start + offset - slack, 0)
-            at = np.searchsorted(keys, term * n + from_)
-            found = np.append(keys, -1)[at] - term * n
+            found = keys[np.searchsorted(keys[:-1], term * n + from_)] - term * n
             ok = (found >= 0) & (found <= start + offset + slack) & (found < n - 1)
             ok[ok] = self.row[found[ok]] == self.row[rarest[ok]]
             keep = (term < 0) | ok
@@ -96,8 +106,12 @@ class Index:
         return window, self.row[rarest]
 
 
-def _items_by_row(row: np.ndarray, item: np.ndarray, n: int) -> pa.Array:
-    pairs = np.unique(np.stack([row, item]), axis=1) if len(row) else np.empty((2, 0), np.int64)
+def _pairs(row: np.ndarray, item: np.ndarray) -> np.ndarray:
+    return np.unique(np.stack([row, item]), axis=1) if len(row) else np.empty((2, 0), np.int64)
+
+
+def _items_by_row(found: list[np.ndarray], n: int) -> pa.Array:
+    pairs = _pairs(*np.concatenate([np.empty((2, 0), np.int64), *found], axis=1))
     ends = np.searchsorted(pairs[0], np.arange(n + 1))
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs[1], pa.int64()))
 
@@ -147,21 +161,22 @@ def _match(docs: DataFrame, text: str, into: str, w: Windows, slack: int, merge:
         def values(texts: pa.Array) -> pa.Array:
             words = Words(texts, NOT_ALPHANUMERIC, lower=True)
             n = len(texts)
-            window = start = near = near_row = np.empty(0, np.int64)
+            row = words.row
+            change = np.zeros(len(words) + 1, np.int64)
+            found, near = [], []
             if len(words) and len(w.grid):
                 index = Index(words, w.terms)
-                possible = index.starts_from_rarest(w)
-                window, start = index.phrases(w, *possible)
-                near, near_row = index.near(w, *possible, slack)
-            change = np.zeros(len(words) + 1, np.int64)
-            np.add.at(change, start, 1)
-            np.add.at(change, start + w.length[window], -1)
+                for possible in index.starts_from_rarest(w):
+                    window, start = index.phrases(w, *possible)
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + w.length[window], -1)
+                    found.append(_pairs(row[start], w.items[window]))
+                    window, near_row = index.near(w, *possible, slack)
+                    near.append(_pairs(near_row, w.items[window]))
             hit = np.flatnonzero(np.cumsum(change)[:-1] > 0)
-            row = words.row
             ends = np.searchsorted(row[hit], np.arange(n + 1))
             hits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hit - words.first[row[hit]], pa.int32()))
-            columns = [pa.array(words.counts, pa.int64()), hits, _items_by_row(row[start], w.items[window], n),
-                       _items_by_row(near_row, w.items[near], n)]
+            columns = [pa.array(words.counts, pa.int64()), hits, _items_by_row(found, n), _items_by_row(near, n)]
             return pa.StructArray.from_arrays(columns, names=["n_words", "hits", "items", "near_items"])
 
         return values

@@ -3,7 +3,12 @@
 import hashlib
 import re
 
-from rostra.llm.decontamination import add_overlap, overlap_report
+import numpy as np
+import pyarrow as pa
+
+from rostra.llm import decontamination
+from rostra.llm.decontamination import Index, Windows, add_overlap, overlap_report
+from rostra.llm.words import NOT_ALPHANUMERIC, Words
 
 
 def words_of(text):
@@ -50,3 +55,17 @@ def test_odd_rows_blocks_and_near_matches(spark):
             [(1, 0, [], []), (2, 0, [], []), (3, 11, [7], [7]), (3, 11, [7], [7]), (None, 2, [8], [8]), (5, 0, [], [7]), (6, 2, [8], [8])], key=str)
     assert add_overlap(docs, items.limit(0)).where("overlap.n_hit > 0").count() == 0
     assert add_overlap(docs.limit(0), items).count() == 0
+
+
+def test_places_are_looked_at_in_bounded_steps(monkeypatch):
+    # Made up for the test: few different words, so that each window has many possible places.
+    rng = np.random.default_rng(1)
+    text = lambda n: " ".join(rng.choice(list("abcdef"), n))
+    w = Windows([1, 2], [text(60), "a b c"], 4)
+    index = Index(Words(pa.array([text(900), None, text(300)]), NOT_ALPHANUMERIC), w.terms)
+    whole, = index.starts_from_rarest(w)
+    monkeypatch.setattr(decontamination, "PAIRS", 500)
+    steps = list(index.starts_from_rarest(w))
+    assert len(steps) > 10 and max(len(window) for window, *_ in steps) <= 500
+    for k in (0, 1):
+        assert np.array_equal(np.concatenate([s[k] for s in steps]), whole[k])
