@@ -110,9 +110,12 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
              .where("s = t").groupBy("s").agg(F.count("*").alias("alone")))
     linkable, _ = publish(classes.join(alone, "s", "left").where(F.coalesce("alone", F.lit(0)) <= at_least.missing(F.col("n")))
                 .select(F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version")), spark, "similar-linkable")
-    chosen = texts.join(linkable, texts["id"].eqNullSafe(linkable["first_id"]) & texts["version"].eqNullSafe(linkable["first_version"]), "left_semi")
-    sets, _ = publish(chosen.select("text").mapInArrow(whole_sets, "s long, grams array<long>").dropDuplicates(["s"]), spark, "similar-sets")
 
+    def chosen_sets(some: DataFrame) -> DataFrame:
+        chosen = some.join(linkable, some["id"].eqNullSafe(linkable["first_id"]) & some["version"].eqNullSafe(linkable["first_version"]), "left_semi")
+        return chosen.select("text").mapInArrow(whole_sets, "s long, grams array<long>").dropDuplicates(["s"])
+
+    sets = _in_portions(texts, "version", chosen_sets)
     links = _links(sets, at_least)
     roots = connected_nodes(links, "a", "b")
     found = members.join(roots, F.col("s") == F.col("node"), "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "s")))
