@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders of the tables that this process has published and not yet discarded.
+_published: set[str] = set()
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -105,4 +107,16 @@ def publish(df, spark: SparkSession, name: str, partition_by: list[str] | None =
         writer.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+    _published.add(path)
     return spark.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Delete tables that :func:`publish` made in this process, once all that was to be
+    made of them is stored itself.  Any other path is an error."""
+    for path in paths:
+        if path not in _published:
+            raise ValueError(f"not a table published by this process: {path}")
+        fs, p = _fs_path(spark, path)
+        fs.delete(p, True)
+        _published.discard(path)
