@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rostra.llm.words import Words, mix, slices
 from rostra.operators.graph import connected_nodes
 from rostra.sources.tables import read
-from rostra.storage import publish
+from rostra.storage import discard, publish
 
 PORTIONS = 4
 
@@ -108,32 +108,35 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     classes = members.where("n > 0").groupBy("s", "n").agg(F.min(F.struct("id", "version")).alias("first"))
     alone = (texts.select("text").mapInArrow(low_ngrams, "g long, s long").groupBy("g").agg(F.min("s").alias("s"), F.max("s").alias("t"))
              .where("s = t").groupBy("s").agg(F.count("*").alias("alone")))
-    linkable, _ = publish(classes.join(alone, "s", "left").where(F.coalesce("alone", F.lit(0)) <= at_least.missing(F.col("n")))
+    linkable, linkable_path = publish(classes.join(alone, "s", "left").where(F.coalesce("alone", F.lit(0)) <= at_least.missing(F.col("n")))
                 .select(F.col("first.id").alias("first_id"), F.col("first.version").alias("first_version")), spark, "similar-linkable")
 
     def chosen_sets(some: DataFrame) -> DataFrame:
         chosen = some.join(linkable, some["id"].eqNullSafe(linkable["first_id"]) & some["version"].eqNullSafe(linkable["first_version"]), "left_semi")
         return chosen.select("text").mapInArrow(whole_sets, "s long, grams array<long>").dropDuplicates(["s"])
 
-    sets = _in_portions(texts, "version", chosen_sets)
-    links = _links(sets, at_least)
+    sets, stored = _in_portions(texts, "version", chosen_sets)
+    links, path = _links(sets, at_least)
+    discard(spark, linkable_path, *stored)
     roots = connected_nodes(links, "a", "b")
+    discard(spark, path)
     found = members.join(roots, F.col("s") == F.col("node"), "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "s")))
     least = found.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return (found.join(least, "root", "left")
             .select(F.col("id").alias(key), "version", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")))
 
 
-def _in_portions(rows: DataFrame, by: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``step`` of all ``rows``, stored.  Rows with the same hash ``by`` are in one portion;
+def _in_portions(rows: DataFrame, by: str, step: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
+    """``step`` of all ``rows``, and the folders that store it.  Rows with the same hash ``by`` are in one portion;
     portions run one after the other, and each one's shuffle files go before the next."""
     spark = rows.sparkSession
     parts = [publish(step(rows.where(F.pmod(by, F.lit(PORTIONS)) == k)), spark, "similar-portion") for k in range(PORTIONS)]
-    return spark.read.schema(parts[0][0].schema).parquet(*(path for _, path in parts))
+    paths = [path for _, path in parts]
+    return spark.read.schema(parts[0][0].schema).parquet(*paths), paths
 
 
-def _links(sets: DataFrame, at_least: Threshold) -> DataFrame:
-    """Pairs of similar sets that connect all that are connected."""
+def _links(sets: DataFrame, at_least: Threshold) -> tuple[DataFrame, str]:
+    """Pairs of similar sets that connect all that are connected, and where they are stored."""
     spark = sets.sparkSession
 
     def shared(grams: DataFrame) -> DataFrame:
@@ -147,12 +150,14 @@ def _links(sets: DataFrame, at_least: Threshold) -> DataFrame:
                 .select("s", "n", F.col("x.g").alias("g"), (F.col("common") - F.col("at")).alias("left"), at_least.block(F.col("n")).alias("block")))
 
     grams = sets.select("s", F.size("grams").alias("n"), F.explode("grams").alias("g"))
-    entries = _in_portions(_in_portions(grams, "g", shared), "s", index)
+    repeated, repeated_paths = _in_portions(grams, "g", shared)
+    entries, entries_paths = _in_portions(repeated, "s", index)
+    discard(spark, *repeated_paths)
 
     pivots = entries.groupBy("g").agg(F.max(F.struct(F.col("left") / F.col("n"), "s", "n", "left")).alias("p"), F.count("*").alias("df")).where("df > 1")
     near = (entries.join(pivots, "g").where("s != p.s").groupBy("s", F.col("p.s").alias("pivot")).agg(F.count("*").alias("lists"))
             .groupBy("s").agg(F.max(F.struct("lists", "pivot")).alias("best")).select(F.col("s").alias("a"), F.col("best.pivot").alias("b")))
-    first, _ = publish(_similar(near, sets, at_least), spark, "similar-links")
+    first, first_path = publish(_similar(near, sets, at_least), spark, "similar-links")
 
     roots = connected_nodes(first, "a", "b")
     entries = entries.join(roots, F.col("s") == F.col("node"), "left").withColumn("root", F.coalesce("root", "s")).drop("node")
@@ -165,7 +170,9 @@ def _links(sets: DataFrame, at_least: Threshold) -> DataFrame:
     pairs = (entries.join(others, ["g", "block"])
              .where((F.col("root") != F.col("root_b")) & at_least.holds(F.least("left", "left_b"), F.col("n"), F.col("m")) & ((F.col("root") == F.col("main")) | (F.col("s") < F.col("b"))))
              .select(F.least("s", "b").alias("a"), F.greatest("s", "b").alias("b")).distinct())
-    return first.union(_similar(pairs, sets, at_least))
+    links, path = publish(first.union(_similar(pairs, sets, at_least)), spark, "similar-links")
+    discard(spark, first_path, *entries_paths)
+    return links, path
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, at_least: Threshold) -> DataFrame:
