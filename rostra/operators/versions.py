@@ -9,15 +9,15 @@ or a whole path into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostra import layout
+from rostra.storage import publish
 
 VERSION = ["file_path", "landed_at"]
 
 
-
 def version_bounds(sheet: DataFrame) -> DataFrame:
     """Earliest and latest ``landed_at`` of every file path."""
     return sheet.groupBy("file_path").agg(
@@ -37,10 +37,23 @@ def earliest_versions(sheet: DataFrame) -> DataFrame:
     return rows_of_versions(sheet, b)
 
 
+def superseded_versions(sheet: DataFrame) -> DataFrame:
+    """Versions that a later one of their path replaced.  They are stored, so that their
+    number is known and rows can be held against them without a shuffle."""
+    last = F.max("landed_at").over(Window.partitionBy("file_path"))
+    old = sheet.select(*VERSION).distinct().withColumn("last", last).where("landed_at < last").select(*VERSION)
+    return publish(old, sheet.sparkSession, "superseded-versions")[0]
+
+
+def without_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows of all versions but the given ones; rows that lack a path or landing time belong
+    to no version.  Versions to leave out are few, those to keep as many as reports."""
+    return rows.where("file_path is not null and landed_at is not null").join(versions, VERSION, "left_anti")
+
+
 def latest_versions(sheet: DataFrame) -> DataFrame:
     """Rows of the latest landed version of each path (corrections replace)."""
-    b = version_bounds(sheet).select("file_path", F.col("last_landed_at").alias("landed_at"))
-    return rows_of_versions(sheet, b)
+    return without_versions(sheet, superseded_versions(sheet))
 
 
 def row_hash(columns: list[str], salt: str) -> Column:

@@ -40,6 +40,8 @@ def near_duplicate_reports(spark: SparkSession, data_dir: str, min_share: float
     groups = ver.duplicate_groups(ver.content_fingerprints(b, ver.VERSION))
     first = F.struct(F.col("_first_landed").alias("landed_at"), F.col("first_path").alias("file_path"))
     members, _ = publish(groups.select(*ver.VERSION, "data_rows", first.alias("content")), spark, "report-contents")
+    # Rows carry a number for their report, which is far shorter than its path.
+    number = F.xxhash64(*ver.VERSION)
     firsts = members.where((F.col("content.file_path") == F.col("file_path")) & (F.col("content.landed_at") == F.col("landed_at")))
     rows = b.select(*ver.VERSION, row_digest(layout.DATA_COLUMNS).alias("row")).groupBy(*ver.VERSION, "row").agg(F.count("*").alias("n"))
     counts, _ = publish(rows.join(firsts, ver.VERSION).select(F.col("content").alias("collection"), "row", "n", F.col("data_rows").alias("size")),
@@ -74,22 +76,23 @@ def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     report ``landed_twice``, it is ``repeated`` within the report, its Total is ``missing``
     and the six categories give it."""
     b = with_period(bronze_with_version(tables.sheet_rows(spark, data_dir))).withColumnRenamed("source_file_path", "file_path")
-    b = agg.in_years(b.withColumn("year", F.col("year_extracted")))
+    b = agg.in_years(b.withColumn("year", F.col("year_extracted"))).where("file_path is not null")
     six = [parse_count(c).cast("long") for c in layout.CATEGORY_COLUMNS]
     usable = F.coalesce(parse_count("Total"), F.lit(0)).cast("long")
     lost = F.when(parse_count("Total").isNull(), F.coalesce(sum(six[1:], six[0]), F.lit(0))).otherwise(F.lit(0)).cast("long")
-    rows = b.select("year", *ver.VERSION, row_digest(layout.DATA_COLUMNS).alias("row"), usable.alias("total"), lost.alias("lost"))
-    # Equal rows have equal totals, so sums per version follow from different rows.
-    different = rows.groupBy("year", *ver.VERSION, "row").agg(F.count("*").alias("n"), F.first("total").alias("total"), F.first("lost").alias("lost"))
-    versions = different.groupBy("year", *ver.VERSION).agg(F.sum(F.col("n") * F.col("total")).alias("reported"), F.sum((F.col("n") - 1) * F.col("total")).alias("repeated"),
-                                                           F.sum("lost").alias("missing"))
-    latest = tables.sheet_rows(spark, data_dir).groupBy("file_path").agg(F.max("landed_at").alias("last"))
-    counted = counted_versions(spark, data_dir)[1].withColumn("counted", F.lit(True))
-    known = versions.join(latest, "file_path").join(counted, ver.VERSION, "left")
-    old, twice = F.col("landed_at") < F.col("last"), F.col("counted").isNull()
-    cause = lambda value, when, name: F.sum(F.when(when, F.col(value)).otherwise(F.lit(0))).alias(name)
-    years = known.groupBy("year").agg(F.sum("reported").alias("reported"), cause("reported", old, "superseded"), cause("reported", ~old & twice, "landed_twice"),
-                                      cause("repeated", ~twice, "repeated"), cause("missing", ~twice, "missing"))
+    old, twice = uncounted_versions(tables.sheet_rows(spark, data_dir))
+    causes = old.withColumn("cause", F.lit("superseded")).union(twice.withColumn("cause", F.lit("landed_twice")))
+    known = b.join(causes, ver.VERSION, "left").withColumn("landed", F.unix_micros("landed_at").cast("string"))
+    # Only rows of versions that count are told apart; the others are summed where they are read.
+    row = F.when(F.col("cause").isNull() & F.col("landed").isNotNull(), row_digest(["file_path", "landed", *layout.DATA_COLUMNS]))
+    rows = known.select("year", "cause", row.alias("row"), usable.alias("total"), lost.alias("lost"))
+    # Equal rows have equal totals.
+    different = rows.groupBy("year", "cause", "row").agg(F.sum("total").alias("reported"), F.first("total").alias("total"), F.first("lost").alias("lost"))
+    part = lambda value, when, name: F.sum(F.when(when, value).otherwise(F.lit(0))).alias(name)
+    counts = F.col("row").isNotNull()
+    years = different.groupBy("year").agg(
+        F.sum("reported").alias("reported"), *(part(F.col("reported"), F.col("cause") == c, c) for c in ("superseded", "landed_twice")),
+        part(F.col("reported") - F.col("total"), counts, "repeated"), part(F.col("lost"), counts, "missing"))
     return years.withColumn("restated", F.expr("reported - superseded - landed_twice - repeated + missing"))
 
 
@@ -99,20 +102,22 @@ def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_bronze(ver.latest_versions(tables.sheet_rows(spark, data_dir)))
 
 
-def counted_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Bronze rows of the latest version of each path, and the versions among them that
-    count: of reports landed under several paths only the earliest landing."""
-    sheet = ver.latest_versions(tables.sheet_rows(spark, data_dir))
-    b = bronze_with_version(sheet).withColumnRenamed("source_file_path", "file_path")
+def uncounted_versions(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Versions whose rows do not count: those superseded by a later one of their path and,
+    of reports that still stand under several paths, all but the earliest landing."""
+    old = ver.superseded_versions(sheet)
+    b = bronze_with_version(ver.without_versions(sheet, old)).withColumnRenamed("source_file_path", "file_path")
     groups = ver.duplicate_groups(ver.content_fingerprints(b, ver.VERSION))
-    kept = groups.where((F.col("file_path") == F.col("first_path")) & (F.col("landed_at") == F.col("_first_landed")))
-    return b, kept.select(*ver.VERSION)
+    again = groups.where((F.col("file_path") != F.col("first_path")) | (F.col("landed_at") != F.col("_first_landed")))
+    return old, publish(again.select(*ver.VERSION), sheet.sparkSession, "repeated-landings")[0]
 
 
 def deduplicated_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows counted once per report, with the ``landed_at`` of their version."""
-    rows, kept = counted_versions(spark, data_dir)
-    return rows.join(kept, ver.VERSION, "left_semi").withColumnRenamed("file_path", "source_file_path")
+    sheet = tables.sheet_rows(spark, data_dir)
+    for versions in uncounted_versions(sheet):
+        sheet = ver.without_versions(sheet, versions)
+    return bronze_with_version(sheet)
 
 
 def deduplicated_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:

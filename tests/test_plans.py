@@ -1,7 +1,11 @@
 """Physical plans: pruned scans, pushed filters, top-k without a global sort,
 broadcast joins against small sides and no shuffle in the row-level layers."""
 
-from rostra.plans import enrollment, reports
+import re
+
+import pytest
+
+from rostra.plans import enrollment, history, reports
 
 
 def plan(df) -> str:
@@ -52,3 +56,17 @@ def test_instructor_names_are_normalised_on_groups(spark, sf001):
     p = plan(reports.instructor_term_load(spark, sf001))
     python_at = p.index("ArrowEvalPython")
     assert "HashAggregate" in p[python_at:]
+
+
+@pytest.mark.parametrize("query", [
+    history.restated_totals,
+], ids=lambda q: q.__name__)
+def test_rows_meet_small_tables_without_a_shuffle(spark, sf001, query):
+    # The limit is far below the size of the sheet rows, as it is for large tables.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        p = plan(query(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in p and all("FullOuter" in join for join in re.findall("(?:SortMerge|ShuffledHash)Join.*", p))
