@@ -137,7 +137,8 @@ def report_version_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = versions.withColumn("old_landed_at", F.lag("landed_at").over(w)).where(
         F.col("old_landed_at").isNotNull()
     ).withColumnRenamed("landed_at", "new_landed_at")
-    pairs = pairs.withColumnRenamed("file_path", "_path")
+    # Once stored, the few corrected versions are known to be few, and only their rows are shuffled.
+    pairs, _ = publish(pairs.withColumnRenamed("file_path", "_path"), spark, "corrected-versions")
 
     def side(landed_col: str, prefix: str) -> DataFrame:
         j = sheet.join(pairs, (sheet["file_path"] == pairs["_path"]) & (sheet["landed_at"] == pairs[landed_col]))
