@@ -53,14 +53,21 @@ def cell_of(position: int) -> Column:
     return F.when(F.col("places").isNull(), own).otherwise(F.get(F.array(*layout.DATA_COLUMNS), F.col("places")[position]))
 
 
+def righted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows counted once per report, with columns that a report holds in another
+    order put right by its header."""
+    moved = moved_columns(tables.sheet_rows(spark, data_dir)).withColumnRenamed("file_path", "source_file_path")
+    # Once stored, the few such reports are known to be few, and rows meet them without a shuffle.
+    moved, _ = publish(moved, spark, "moved-columns")
+    rows = deduplicated_bronze(spark, data_dir).join(moved, ["source_file_path", "landed_at"], "left")
+    return rows.select("source_file_path", *(cell_of(i).alias(c) for i, c in enumerate(layout.DATA_COLUMNS)))
+
+
 def section_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact row per reported section, counted once per report, with keys into the
     course catalog, the departments and the academic terms; a key is NULL where the
-    registrar knows no such thing.  Columns that a report holds in another order are put
-    right by its header."""
-    moved = moved_columns(tables.sheet_rows(spark, data_dir)).withColumnRenamed("file_path", "source_file_path")
-    rows = deduplicated_bronze(spark, data_dir).join(moved, ["source_file_path", "landed_at"], "left")
-    rows = rows.select("source_file_path", *(cell_of(i).alias(c) for i, c in enumerate(layout.DATA_COLUMNS)))
+    registrar knows no such thing."""
+    rows = righted_rows(spark, data_dir)
     typed = to_silver(rows, keep=["source_file_path"]).withColumns({"_id": course_id_key("Course_ID"), "_dept_key": name_key("Course_Department")})
     terms = tables.read(spark, data_dir, "academic_terms").groupBy("year", "term").agg(F.min("term_code").alias("term_code"))
     known = catalog_ids(spark, data_dir).withColumnRenamed("course_id", "known_id")
