@@ -59,12 +59,14 @@ def near_duplicate_reports(spark: SparkSession, data_dir: str, min_share: float
 def repeated_section_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data rows occurring more than once within one report version.
 
-    Only the hash of each row is shuffled to find them; the few rows whose hash repeats
-    are then compared in full."""
+    Only a hash of each row and its version is shuffled to find them; the few rows whose
+    hash repeats are then compared in full."""
     b = bronze_with_version(tables.sheet_rows(spark, data_dir)).withColumnRenamed("source_file_path", "file_path")
-    b = b.withColumn("_hash", ver.row_hash(layout.DATA_COLUMNS, "a"))
-    repeated = b.groupBy(*ver.VERSION, "_hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = b.join(repeated, [*ver.VERSION, "_hash"], "left_semi")
+    b = b.where("file_path is not null and landed_at is not null").withColumn("_hash", ver.row_hash([*ver.VERSION, *layout.DATA_COLUMNS], "a"))
+    # Half the hash is enough to pick rows by, and keeps the table of repeated ones small.
+    half = F.hash("_hash").alias("_half")
+    repeated, _ = publish(b.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select(half).distinct(), spark, "repeated-hashes")
+    rows = b.withColumn("_half", half).join(repeated, "_half", "left_semi")
     return rows.groupBy(*ver.VERSION, *layout.DATA_COLUMNS).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") >= 2)
 
 

@@ -61,6 +61,7 @@ def test_instructor_names_are_normalised_on_groups(spark, sf001):
 @pytest.mark.parametrize("query", [
     history.restated_totals,
     history.report_version_diffs,
+    history.repeated_section_rows,
     registrar.righted_rows,
 ], ids=lambda q: q.__name__)
 def test_rows_meet_small_tables_without_a_shuffle(spark, sf001, query):
