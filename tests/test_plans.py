@@ -63,6 +63,7 @@ def test_instructor_names_are_normalised_on_groups(spark, sf001):
     history.report_version_diffs,
     history.repeated_section_rows,
     registrar.righted_rows,
+    history.deduplicated_bronze,
 ], ids=lambda q: q.__name__)
 def test_rows_meet_small_tables_without_a_shuffle(spark, sf001, query):
     # The limit is far below the size of the sheet rows, as it is for large tables.
