@@ -43,11 +43,11 @@ def near_duplicate_reports(spark: SparkSession, data_dir: str, min_share: float
     # Rows carry a number for their report, which is far shorter than its path.
     number = F.xxhash64(*ver.VERSION)
     firsts = members.where((F.col("content.file_path") == F.col("file_path")) & (F.col("content.landed_at") == F.col("landed_at")))
-    rows = b.select(*ver.VERSION, row_digest(layout.DATA_COLUMNS).alias("row")).groupBy(*ver.VERSION, "row").agg(F.count("*").alias("n"))
-    counts, _ = publish(rows.join(firsts, ver.VERSION).select(F.col("content").alias("collection"), "row", "n", F.col("data_rows").alias("size")),
-                        spark, "report-rows")
+    sizes = firsts.select(number.alias("collection"), F.col("data_rows").alias("size"))
+    rows = b.select(number.alias("collection"), row_digest(layout.DATA_COLUMNS).alias("row")).groupBy("collection", "row").agg(F.count("*").alias("n"))
+    counts, _ = publish(rows.join(F.broadcast(sizes), "collection"), spark, "report-rows")
     landing = F.struct("landed_at", "file_path", "data_rows")
-    copies = lambda content, name: members.select(F.col("content").alias(content), landing.alias(name))
+    copies = lambda content, name: members.select(F.xxhash64("content.file_path", "content.landed_at").alias(content), landing.alias(name))
     pairs = containing_pairs(counts, min_share).join(copies("a", "x"), "a").join(copies("b", "y"), "b")
     pairs = pairs.select(F.least("x", "y").alias("first"), F.greatest("x", "y").alias("second"), "shared_rows")
     return pairs.select(F.col("first.file_path").alias("first_path"), F.col("first.landed_at").alias("first_landed_at"),
