@@ -1,8 +1,9 @@
 """Main text of web pages by wrapper induction.
 
 The pages of a host share a template.  The element tree of each page is aligned with that
-of one page of its host by simple tree matching: the largest number of nodes that can be
-paired in order, parents with parents.  Text that pairs in half of the host's different
+of one page of its host from the top, parents with parents: of the children of two elements,
+those that are wholly equal are paired in order, between them those of the same layout, and
+between these those of the same tag.  Text that pairs in half of the host's different
 pages is template; what varies is content.  The page to align with follows from the pages'
 hashes and copies count once, so the result is the same however pages are partitioned.
 
@@ -45,18 +46,19 @@ FIXED = FURNITURE - {"form"} | {"header"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements nested deeper lend their text to the one above, unless it is furniture or an article.
 DEPTH = 60
-WIDE = 250_000
 
 
 class Node:
     """An element, or a piece of text with ``tag`` "" and the text's hash as ``name``."""
 
-    __slots__ = ("tag", "name", "children", "furniture", "text", "linked")
+    __slots__ = ("tag", "name", "children", "furniture", "text", "linked", "kinds")
 
     def __init__(self, tag: str, furniture: bool = False, text: str = "", linked: int = 0):
         self.tag, self.furniture, self.text, self.linked = tag, furniture, text, linked
         self.name = int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True) if text else 0
         self.children: list[Node] = []
+        #: What a node is aligned by, from the most it can have in common with another to the least.
+        self.kinds: tuple[int, int, int] | None = None
 
 
 def _named(attributes: str, names: re.Pattern, ids: bool = True) -> bool:
@@ -131,11 +133,22 @@ def parse(page: str) -> Node:
 
 
 def _common(x: list, y: list) -> list[tuple[int, int]]:
-    """Places of a longest common subsequence, found by halving ``x``."""
-    if not x or not y:
+    """Places of a longest common subsequence: equal ends, and what is found between them by
+    halving ``x``."""
+    least, start, end = min(len(x), len(y)), 0, 0
+    while start < least and x[start] == y[start]:
+        start += 1
+    while end < least - start and x[-1 - end] == y[-1 - end]:
+        end += 1
+    between = _halved(x[start : len(x) - end], y[start : len(y) - end])
+    return [*((k, k) for k in range(start)), *((start + i, start + j) for i, j in between), *((len(x) - k, len(y) - k) for k in range(end, 0, -1))]
+
+
+def _halved(x: list, y: list) -> list[tuple[int, int]]:
+    if set(x).isdisjoint(y):
         return []
     if len(x) == 1:
-        return [(0, y.index(x[0]))] if x[0] in y else []
+        return [(0, y.index(x[0]))]
 
     def lengths(a: list, b: list) -> np.ndarray:
         """Of the longest common subsequence of ``a`` with each beginning of ``b``."""
@@ -156,50 +169,36 @@ def _common(x: list, y: list) -> list[tuple[int, int]]:
     return _common(x[:half], y[:cut]) + [(half + i, cut + j) for i, j in _common(x[half:], y[cut:])]
 
 
-def _shape(node: Node) -> int:
-    return hash((node.tag, node.name, *map(_shape, node.children)))
+def _kinds(node: Node) -> tuple[int, int, int]:
+    """Hashes of all that a node holds, of the elements in it, and of its tag; a text only
+    equals itself."""
+    if node.kinds is None:
+        below = [_kinds(child) for child in node.children]
+        whole = hash((node.tag, node.name, *(k[0] for k in below)))
+        layout = hash((node.tag, *(k[1] if child.tag else 0 for k, child in zip(below, node.children))))
+        node.kinds = (whole, layout, hash(node.tag)) if node.tag else (whole, whole, whole)
+    return node.kinds
 
 
 def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most pairs of equal nodes in order, and the pairs.
-
-    Children of very wide elements that are wholly equal are paired first, and then
-    those between them."""
+    """Pairs of equal nodes in order, parents with parents, and their number."""
     if a.tag != b.tag or a.name != b.name:
         return 0, []
     pairs = [(a, b), *_match_all(a.children, b.children)]
     return len(pairs), pairs
 
 
-def _match_all(x: list[Node], y: list[Node]) -> list[tuple[Node, Node]]:
-    pairs = []
-    if len(x) * len(y) > WIDE:
-        equal = _common([_shape(n) for n in x], [_shape(n) for n in y])
-        if not equal:
-            for i, j in _common([(n.tag, n.name) for n in x], [(n.tag, n.name) for n in y]):
-                pairs += match(x[i], y[j])[1]
-        i = j = 0
-        for to_i, to_j in [*equal, (len(x), len(y))] if equal else []:
-            pairs += _match_all(x[i:to_i], y[j:to_j])
-            if to_i < len(x):
-                pairs += match(x[to_i], y[to_j])[1]
-            i, j = to_i + 1, to_j + 1
-        return pairs
-    above = [(0, None)] * (len(y) + 1)
-    for p in x:
-        row = [(0, None)]
-        for j, q in enumerate(y):
-            best = max(above[j + 1], row[j], key=lambda e: e[0])
-            if p.tag == q.tag and p.name == q.name:
-                n, own = match(p, q)
-                if above[j][0] + n > best[0]:
-                    best = (above[j][0] + n, (above[j][1], own))
-            row.append(best)
-        above = row
-    chain = above[-1][1]
-    while chain:
-        chain, own = chain
-        pairs += own
+def _match_all(x: list[Node], y: list[Node], kind: int = 0) -> list[tuple[Node, Node]]:
+    """Pairs among two lists of children: those alike in ``kind``, and between them those
+    alike in less."""
+    if not x or not y or kind == 3:
+        return []
+    pairs, i, j = [], 0, 0
+    for to_i, to_j in [*_common([_kinds(n)[kind] for n in x], [_kinds(n)[kind] for n in y]), (len(x), len(y))]:
+        pairs += _match_all(x[i:to_i], y[j:to_j], kind + 1)
+        if to_i < len(x):
+            pairs += match(x[to_i], y[to_j])[1]
+        i, j = to_i + 1, to_j + 1
     return pairs
 
 

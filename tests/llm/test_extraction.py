@@ -53,6 +53,14 @@ def test_wide_elements_are_aligned():
     assert sum(not a.tag and a.text == b.text for a, b in pairs) == 1500
 
 
+def test_alignment_does_not_depend_on_width():
+    # Made up for the test: equal rows after a part that differs must not change how that part is aligned.
+    a, b = "<p>k</p><div><b>x</b><p>x</p></div>", "<div><p>x</p></div><p>k</p>"
+    for rows in (0, 10, 700):
+        more = "".join(f"<li>{k}</li>" for k in range(rows))
+        assert match(parse(a + more), parse(b + more))[0] == match(parse(a), parse(b))[0] + 2 * rows
+
+
 def test_names_of_furniture_are_whole_words():
     # Pages made up for the test.
     body = "<h2 id='related-work'>Related work</h2><section id=search><p>We search trees.</p></section>"
