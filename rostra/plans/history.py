@@ -3,7 +3,7 @@ repeated inside a report, and the current record of each course."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostra import layout
@@ -161,17 +161,29 @@ def report_version_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_records(bronze_rows: DataFrame) -> DataFrame:
     """Current record per course from bronze rows carrying ``landed_at`` and
     ``row_number``: fields of the latest row (greatest landed_at, row_number,
-    file path), first and last sighting.  Built only from associative aggregates,
-    so partial results of separate batches merge into the same answer."""
+    file path), first and last sighting.
+
+    Only times are aggregated over all rows, which needs no sorting; text is compared among
+    the rows that landed last for their course."""
     df = bronze_rows.withColumn("course_id", course_id_key("Course_ID"))
     order = F.struct("landed_at", "row_number", "source_file_path")
     fields = F.struct(*[F.coalesce(F.col(c), F.lit("Unknown")).alias(c)
                         for c in ["Course_Title", "Course_Name", "Course_Department"]])
-    return df.groupBy("course_id").agg(
-        F.max_by(fields, order).alias("_rec"),
-        F.max(order).alias("_order"),
-        F.min("landed_at").alias("first_seen"),
-        F.max("landed_at").alias("last_seen"),
+    seen = df.groupBy(F.col("course_id").alias("_id")).agg(F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen"))
+    # Once stored, courses are known to be few, and rows meet them without a shuffle.
+    seen, _ = publish(seen, df.sparkSession, "course-sightings")
+    last = df.join(seen, (F.col("course_id") == F.col("_id")) & F.col("landed_at").eqNullSafe(F.col("last_seen")))
+    return merged_records(last.select("course_id", fields.alias("_rec"), order.alias("_order"), "first_seen", "last_seen"))
+
+
+def merged_records(records: DataFrame, *more: Column) -> DataFrame:
+    """One record per course out of several, such as those of separate batches."""
+    return records.groupBy("course_id").agg(
+        F.max_by("_rec", "_order").alias("_rec"),
+        F.max("_order").alias("_order"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        *more,
     )
 
 

@@ -20,7 +20,7 @@ from rostra.functions.periods import utc_date
 from rostra.operators import aggregates as agg
 from rostra.operators.cleaning import is_data_row, to_bronze
 from rostra.operators.enrich import to_silver
-from rostra.plans.history import course_records
+from rostra.plans.history import course_records, merged_records
 from rostra.streaming.batches import BatchTable
 from rostra.streaming.ingest import VERSIONS_SCHEMA, each_batch
 
@@ -118,9 +118,17 @@ COURSE_STATE_SCHEMA = T.StructType([
 
 def course_stream(sheet_stream: DataFrame, root: str) -> tuple[StreamingQuery, BatchTable]:
     """Current record per course, updated as newer report rows land."""
-    records = course_records(to_bronze(sheet_stream, keep=["landed_at", "row_number"]))
     table = BatchTable(sheet_stream.sparkSession, f"{root}/data", COURSE_STATE_SCHEMA)
-    return keyed_updates(records, table, f"{root}/_checkpoint"), table
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.committed(batch_id):
+            return
+        new = course_records(to_bronze(batch, keep=["landed_at", "row_number"]))
+        known = table.latest_by(["course_id"]).withColumn("_new", F.lit(False))
+        both = new.withColumn("_new", F.lit(True)).unionByName(known)
+        table.write(merged_records(both, F.max("_new").alias("_new")).where("_new"), batch_id)
+
+    return each_batch(sheet_stream, f"{root}/_checkpoint", merge), table
 
 
 def course_table(table: BatchTable) -> DataFrame:

@@ -6,12 +6,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from rostra.plans.history import bronze_with_version, course_records
 from rostra.sources import workbooks
 from rostra.sources.tables import SHEET_ROWS_SCHEMA, WORKBOOK_FILES_SCHEMA
 from rostra.streaming import monitors
 from rostra.streaming import pipeline as P
 from rostra.streaming.batches import BatchTable
-from tests.sheets import GOLDEN, golden_rows, report, sheet_rows
+from tests.sheets import GOLDEN, golden_rows, report, row, sheet_rows
 from tests.xlsx_writer import workbook
 
 FALL = "file:/landing/enrollment/c1/2014-09-30/r_fall_2014.xlsx"
@@ -219,3 +220,19 @@ def test_bursts_in_any_order_and_over_restarts(spark):
     for hours in (24, 11):
         got = sorted(tuple(r) for r in monitors.landing_bursts(table, hours).collect())
         assert got == bursts_one_by_one(landings, dt.timedelta(hours=hours))
+
+
+def test_course_records_over_batches_in_any_order(spark, tmp_path):
+    # Landings made up for the test; the second batch is older, the third brings another course.
+    landing, at = str(tmp_path / "landing"), lambda day: dt.datetime(2020, 1, day, tzinfo=dt.timezone.utc)
+    for day, course, title in ((5, 1, "new"), (2, 1, "old"), (3, 2, "other")):
+        land(spark, landing, sheet_rows(f"file:/l/c1/x/{day}.xlsx", [row(course, title, "N", 1, "D", "I", "1 0 0 0 0 0 0 1")] * 2, at(day)))
+        q, table = monitors.course_stream(stream(spark, landing), str(tmp_path / "courses"))
+        q.awaitTermination()
+    got = {r.Course_Title: (r.first_seen.day, r.last_seen.day) for r in monitors.course_table(table).collect()}
+    assert got == {"new": (2, 5), "other": (3, 3)}
+    assert table.read().where("batch_id = 2").count() == 1
+    # Text is compared after the join that leaves only the last landing of each course.
+    records = course_records(bronze_with_version(spark.read.schema(SHEET_ROWS_SCHEMA).parquet(landing)))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan[plan.index("HashJoin"):]
