@@ -40,6 +40,10 @@ class BatchTable:
         cols = df.select(*[f.name for f in self.schema.fields])
         return write_committed(cols, self.spark, self.batch_path(batch_id), self.partition_by)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one committed batch, whose size Spark then knows."""
+        return self.spark.read.schema(self.schema).parquet(self.batch_path(batch_id))
+
     def last_batch(self) -> int | None:
         """The latest batch that is committed."""
         return max((int(d.split("=")[1]) for d in list_dirs(self.spark, self.path) if d.startswith("batch_id=")), default=None)

@@ -17,8 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rostra import layout
 from rostra.operators.cleaning import to_bronze
+from rostra.operators.versions import VERSION, without_versions
 from rostra.sources import workbooks as wb
 from rostra.sources.tables import SHEET_ROWS_SCHEMA
+from rostra.storage import COMPILED, settings
 from rostra.streaming.batches import BatchTable
 
 BRONZE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in layout.BRONZE_COLUMNS])
@@ -26,18 +28,19 @@ VERSIONS_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("landed_at", T.TimestampType()),
 ])
-VERSION = ["file_path", "landed_at"]
 
 
 class BronzeTable:
     """A bronze table folder: ``data`` (per-batch Parquet), ``_landed`` (the versions
-    seen), ``_versions`` (the one read for each path) and their checkpoints."""
+    seen), ``_versions`` (the one read for each path), ``_left_out`` (those not read) and
+    their checkpoints."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType = BRONZE_SCHEMA):
         self.root = root.rstrip("/")
         self.data = BatchTable(spark, f"{self.root}/data", schema)
         self.landed = BatchTable(spark, f"{self.root}/_landed", VERSIONS_SCHEMA)
         self.versions = BatchTable(spark, f"{self.root}/_versions", VERSIONS_SCHEMA)
+        self.left_out = BatchTable(spark, f"{self.root}/_left_out", VERSIONS_SCHEMA)
 
     def read(self) -> DataFrame:
         return self.data.read().drop("batch_id")
@@ -54,10 +57,18 @@ def first_versions(batch: DataFrame, landed: DataFrame, accepted: DataFrame) ->
     return new.union(before).groupBy("file_path").agg(F.min("landed_at").alias("landed_at"))
 
 
+def other_versions(batch: DataFrame, wanted: DataFrame, table: BatchTable, batch_id: int) -> DataFrame:
+    """Versions of a micro-batch that are not ``wanted``, stored in ``table``.  They are few,
+    which is then known, so that rows are held against them without a shuffle."""
+    table.write(batch.select(*VERSION).distinct().join(wanted.select(*VERSION), VERSION, "left_anti"), batch_id)
+    return table.read_batch(batch_id)
+
+
 def each_batch(stream: DataFrame, checkpoint: str, write) -> StreamingQuery:
     """Hand what is available to ``write(batch, batch_id)``, then stop."""
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    with settings(stream.sparkSession, COMPILED):
+        return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
 
 
 def spread(batch: DataFrame) -> DataFrame:
@@ -82,7 +93,7 @@ def ingest_bronze(sheet_stream: DataFrame, table: BronzeTable) -> StreamingQuery
             return
         # A replay finds the versions stored and reads the same rows again.
         table.versions.write(first_versions(batch, table.landed.read(), table.versions.read()), batch_id)
-        rows = spread(batch).join(table.versions.read().select(*VERSION), VERSION, "left_semi")
+        rows = without_versions(spread(batch), other_versions(batch, table.versions.read(), table.left_out, batch_id))
         table.data.write(to_bronze(rows), batch_id)
 
     each_batch(sheet_stream.select(*VERSION), f"{table.root}/_landed_checkpoint", list_versions).awaitTermination()

@@ -12,6 +12,7 @@ from rostra.sources.tables import SHEET_ROWS_SCHEMA, WORKBOOK_FILES_SCHEMA
 from rostra.streaming import monitors
 from rostra.streaming import pipeline as P
 from rostra.streaming.batches import BatchTable
+from rostra.streaming.ingest import each_batch
 from tests.sheets import GOLDEN, golden_rows, report, row, sheet_rows
 from tests.xlsx_writer import workbook
 
@@ -236,3 +237,19 @@ def test_course_records_over_batches_in_any_order(spark, tmp_path):
     records = course_records(bronze_with_version(spark.read.schema(SHEET_ROWS_SCHEMA).parquet(landing)))
     plan = records._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan[plan.index("HashJoin"):]
+
+
+def many_reports(n=600):
+    """Small reports made up for the test, each under a path of its own; the last is corrected later."""
+    at = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+    paths = [f"file:/l/c1/x/{random.Random(k).getrandbits(64)}_fall_2019.xlsx" for k in range(n)]
+    rows = [r for p in paths for r in sheet_rows(p, [row(1, "T", "N", 1, "D", "I", "1 0 0 0 0 0 0 1")], at)]
+    return rows + sheet_rows(paths[-1], [row(2, "T", "N", 1, "D", "I", "5 0 0 0 0 0 0 5")], at + dt.timedelta(1))
+
+
+def test_streams_run_compiled_and_leave_the_session_as_it_was(spark, tmp_path):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    land(spark, str(tmp_path / "landing"), many_reports(1))
+    before = spark.conf.get(limit)
+    each_batch(stream(spark, str(tmp_path / "landing")), str(tmp_path / "c"), lambda batch, _: seen.append(batch.sparkSession.conf.get(limit))).awaitTermination()
+    assert seen == ["8000"] and spark.conf.get(limit) == before
