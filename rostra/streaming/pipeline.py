@@ -32,7 +32,7 @@ from rostra.operators import aggregates as agg
 from rostra.operators import quality
 from rostra.operators.enrich import to_audit, to_silver, with_period
 from rostra.plans import enrollment as E
-from rostra.storage import last_sink_batch, list_dirs, path_exists, write_committed
+from rostra.storage import COMPILED, last_sink_batch, list_dirs, path_exists, settings, write_committed
 from rostra.streaming.batches import BatchTable
 from rostra.streaming.ingest import BronzeTable, WorkbookSheetTable, each_batch, ingest_bronze, ingest_workbooks
 
@@ -90,14 +90,15 @@ class Warehouse:
 def append_stream(df: DataFrame, out_dir: str) -> StreamingQuery:
     """Append a stream to ``<out_dir>/data`` with its checkpoint in
     ``<out_dir>/_checkpoint``; processes what is available, then stops."""
-    return (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .option("path", f"{out_dir}/data")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with settings(df.sparkSession, COMPILED):
+        return (
+            df.writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", f"{out_dir}/_checkpoint")
+            .option("path", f"{out_dir}/data")
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def run_bronze(wh: Warehouse, sheet_stream: DataFrame) -> None:
