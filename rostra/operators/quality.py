@@ -71,10 +71,6 @@ def failed_rules(rules: dict[str, Column]) -> Column:
 def rule_metrics(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Passed and failed row counts per rule, in one aggregation pass."""
     names = sorted(rules)
-    aggs = []
-    for n in names:
-        ok = F.coalesce(rules[n], F.lit(False))
-        aggs += [F.count_if(ok).alias(f"p_{n}"), F.count_if(~ok).alias(f"f_{n}")]
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{n}', p_{n}, f_{n}" for n in names)
+    wide = df.agg(F.count("*").alias("_rows"), *(F.count_if(rules[n]).alias(f"p_{n}") for n in names))
+    stack = ", ".join(f"'{n}', p_{n}, _rows - p_{n}" for n in names)
     return wide.selectExpr(f"stack({len(names)}, {stack}) AS (rule, passed, failed)")
