@@ -27,14 +27,17 @@ from rostra.functions.periods import utc_date
 from rostra.operators.aggregates import in_years
 from rostra.operators.cleaning import to_bronze
 from rostra.operators.enrich import to_silver
-from rostra.operators.versions import VERSION
+from rostra.operators.versions import VERSION, without_versions
 from rostra.storage import list_dirs
 from rostra.streaming.batches import BatchTable
-from rostra.streaming.ingest import VERSIONS_SCHEMA, each_batch
+from rostra.streaming.ingest import VERSIONS_SCHEMA, each_batch, other_versions
 from rostra.streaming.pipeline import store_gold, stored_version
 
 KEYS = [*layout.COURSE_KEY, "year", "term"]
 SUMS = ["sections", *layout.COUNT_COLUMNS]
+#: Rows that a task sums at once.  Reports have few rows of the same course, so a task holds
+#: nearly as many sums.
+TASK_ROWS = 500_000
 
 CHANGES_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in layout.COURSE_KEY]
@@ -57,6 +60,7 @@ class Ledger:
         self.spark, self.root = spark, root.rstrip("/")
         self.versions = BatchTable(spark, f"{self.root}/versions", REPLACED_SCHEMA)
         self.loads = BatchTable(spark, f"{self.root}/loads", LOADS_SCHEMA, partition_by=["landed_in"])
+        self.left_out = BatchTable(spark, f"{self.root}/left_out", VERSIONS_SCHEMA)
         self.changes = BatchTable(spark, f"{self.root}/changes", CHANGES_SCHEMA)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,8 +77,10 @@ class Ledger:
         current = self.versions.read().where(own)
 
         if not self.loads.committed(batch_id):
-            rows = to_bronze(batch.join(current.select(*VERSION), VERSION, "left_semi"), keep=["landed_at"])
+            rows = to_bronze(without_versions(batch, other_versions(batch, current, self.left_out, batch_id)), keep=["landed_at"])
             silver = in_years(to_silver(rows, keep=["source_file_path", "landed_at"])).withColumnRenamed("source_file_path", "file_path")
+            # Whole reports go to a task, in as many tasks as keep each of them small.
+            silver = silver.repartition(max(self.spark.sparkContext.defaultParallelism, batch.count() // TASK_ROWS + 1), *VERSION)
             longs = silver.withColumns({"sections": F.lit(1), **{c: F.col(c).cast("long") for c in layout.COUNT_COLUMNS}})
             sums = _summed(longs, [*VERSION, *KEYS]).withColumn("landed_in", _month("landed_at"))
             self.loads.write(sums.hint("rebalance", "landed_in"), batch_id)

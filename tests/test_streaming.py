@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from rostra.streaming import monitors
 from rostra.streaming import pipeline as P
 from rostra.streaming.batches import BatchTable
 from rostra.streaming.ingest import each_batch
+from rostra.streaming.ledger import Ledger
 from tests.sheets import GOLDEN, golden_rows, report, row, sheet_rows
 from tests.xlsx_writer import workbook
 
@@ -253,3 +255,29 @@ def test_streams_run_compiled_and_leave_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.get(limit)
     each_batch(stream(spark, str(tmp_path / "landing")), str(tmp_path / "c"), lambda batch, _: seen.append(batch.sparkSession.conf.get(limit))).awaitTermination()
     assert seen == ["8000"] and spark.conf.get(limit) == before
+
+
+def test_rows_are_not_shuffled_to_pick_versions(spark, tmp_path, monkeypatch):
+    plans, write = {}, BatchTable.write
+
+    def watched(table, df, batch_id):
+        plans[table.path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(table, df, batch_id)
+
+    monkeypatch.setattr(BatchTable, "write", watched)
+    monkeypatch.setattr("rostra.streaming.ledger.TASK_ROWS", 20)
+    land(spark, str(tmp_path / "landing"), many_reports())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        bronze, ledger = P.Warehouse(spark, str(tmp_path / "wh")), Ledger(spark, str(tmp_path / "ledger"))
+        P.run_bronze(bronze, stream(spark, str(tmp_path / "landing")))
+        ledger.run(stream(spark, str(tmp_path / "landing"))).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for name in ("data", "loads"):
+        assert "BroadcastHashJoin" in plans[name] and "SortMergeJoin" not in plans[name]
+    # The more rows there are, the more tasks sum them.
+    assert int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plans["loads"])[1]) >= 600 // 20
+    assert bronze.read("bronze_enrollment").agg(F.count("*"), F.sum("UGrad")).first()[:] == (600, 600)
+    assert ledger.totals().agg(F.sum("sections"), F.sum("UGrad")).first()[:] == (600, 604)
