@@ -91,10 +91,15 @@ def ingest_bronze(sheet_stream: DataFrame, table: BronzeTable) -> StreamingQuery
     def append_rows(batch: DataFrame, batch_id: int) -> None:
         if table.data.committed(batch_id):
             return
-        # A replay finds the versions stored and reads the same rows again.
-        table.versions.write(first_versions(batch, table.landed.read(), table.versions.read()), batch_id)
-        rows = without_versions(spread(batch), other_versions(batch, table.versions.read(), table.left_out, batch_id))
-        table.data.write(to_bronze(rows), batch_id)
+        # All questions about the batch's versions are answered from one reading of its rows.
+        seen = batch.select(*VERSION).distinct().persist()
+        try:
+            # A replay finds the versions stored and reads the same rows again.
+            table.versions.write(first_versions(seen, table.landed.read(), table.versions.read()), batch_id)
+            left_out = other_versions(seen, table.versions.read(), table.left_out, batch_id)
+        finally:
+            seen.unpersist()
+        table.data.write(to_bronze(without_versions(spread(batch), left_out)), batch_id)
 
     each_batch(sheet_stream.select(*VERSION), f"{table.root}/_landed_checkpoint", list_versions).awaitTermination()
     return each_batch(sheet_stream, f"{table.root}/_checkpoint", append_rows)

@@ -281,3 +281,19 @@ def test_rows_are_not_shuffled_to_pick_versions(spark, tmp_path, monkeypatch):
     assert int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plans["loads"])[1]) >= 600 // 20
     assert bronze.read("bronze_enrollment").agg(F.count("*"), F.sum("UGrad")).first()[:] == (600, 600)
     assert ledger.totals().agg(F.sum("sections"), F.sum("UGrad")).first()[:] == (600, 604)
+
+
+def test_a_batch_is_read_once_for_its_versions(spark, tmp_path):
+    rows, read = many_reports(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    land(spark, str(tmp_path / "landing"), rows)
+    wh = P.Warehouse(spark, str(tmp_path / "wh"))
+    P.run_bronze(wh, stream(spark, str(tmp_path / "landing")).mapInArrow(counted, SHEET_ROWS_SCHEMA))
+    assert wh.read("bronze_enrollment").count() == 600
+    # Once to list what has landed, once to pick versions and once for the rows themselves.
+    assert read.value == 3 * len(rows)
